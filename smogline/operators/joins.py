@@ -1,0 +1,33 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have and still be broadcast. A row of
+# learned limits or of the station catalogue is a few hundred bytes, so this
+# keeps a broadcast side well under a hundred megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``facts`` to a dimension, broadcasting it only after counting its rows.
+
+    Dimensions here (station catalogue, learned limits: stations × 24 hours)
+    grow with the network, not with the readings, but nothing caps them, so
+    the size is checked with a count. Above ``max_rows`` the join is a plain
+    shuffle join, which adaptive execution may still convert, and whose
+    skewed partitions (one busy station) adaptive execution splits.
+    """
+    if dim.count() <= max_rows:
+        return facts.join(F.broadcast(dim), list(on), how)
+    return facts.join(dim, list(on), how)
