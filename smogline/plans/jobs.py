@@ -47,7 +47,12 @@ def ingest_feed(spark: SparkSession, responses: DataFrame, target: str, quaranti
     )
     order = [F.col("response_id"), F.col("ingested_at")]
     inserted = sinks.append_new(spark, readings, target, LIVE_KEY, order, batch)
-    return inserted, spark.read.parquet(quarantine).where(F.col("batch_id") == batch).drop("batch_id")
+    stored = sinks.read_or_empty(spark, quarantine, _with_batch(rejected.schema))
+    return inserted, stored.where(F.col("batch_id") == batch).drop("batch_id")
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.StringType())])
 
 
 def write_quarantine(spark: SparkSession, responses: DataFrame, quarantine: str) -> DataFrame:
@@ -67,7 +72,7 @@ def dispatch_alerts(spark: SparkSession, alerts: DataFrame, ledger: DataFrame, o
     pending = al.pending_alerts(alerts, ledger)
     messages = al.alert_outbox(al.explode_alerts(pending))
     sinks.append_new(spark, messages, outbox, ITEM_KEY, [F.col("message")])
-    return spark.read.parquet(outbox).drop("batch_id")
+    return sinks.read_or_empty(spark, outbox, _with_batch(messages.schema)).drop("batch_id")
 
 
 def record_deliveries(spark: SparkSession, receipts: DataFrame, items: DataFrame, ledger_path: str,

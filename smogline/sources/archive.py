@@ -55,6 +55,7 @@ def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False).csv(path)
     )
     line_no = (
