@@ -36,6 +36,12 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.root, name)
 
+    def pin(self, *layers: str) -> "Sources":
+        """Compute the named layers once and checkpoint them, for jobs that read each many times."""
+        for name in layers:
+            self.__dict__[name] = materialize(getattr(self, name))
+        return self
+
     # Raw layers -----------------------------------------------------------------------------
 
     @cached_property

@@ -388,7 +388,7 @@ def mart_frames(s: Sources) -> dict[str, DataFrame]:
 
 def quality_report(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Every declared data test over raw tables and marts, one row per rule."""
-    s = Sources(spark, root, city)
+    s = Sources(spark, root, city).pin("live_raw", "simulated_raw", "history", "merged", "hourly", "daily")
     keyed = "objectid IS NOT NULL AND fecha_carg IS NOT NULL"
     rules = []
     for table, df in (("raw_live", s.live_raw), ("raw_simulated", s.simulated_raw)):

@@ -25,14 +25,11 @@ TABLES = (
     "hourly_limits", "reading_detail", "current_alerts", "station_ranking",
 )
 
-# Partition columns of the larger tables, so date-bounded readers prune files.
-PARTITIONS = {"reading_detail": ("day",)}
-
 
 def rebuild_marts(spark: SparkSession, raw_root: str, out_root: str, city: str = DEFAULT_CITY, as_of=None) -> DataFrame:
     """Rebuild all nine tables under ``out_root``; return each table's name and row count."""
     prepare(spark)
-    s = Sources(spark, raw_root, city, as_of)
+    s = Sources(spark, raw_root, city, as_of).pin("live_raw")
     store = VersionedTables(spark, out_root)
     run = store.new_run_id()
     counts: dict[str, int] = {}
@@ -46,8 +43,7 @@ def rebuild_marts(spark: SparkSession, raw_root: str, out_root: str, city: str =
     counts["station_dimension"] = store.write(run, "station_dimension", ru.station_dimension(merged))
     counts["hourly_limits"] = store.write(run, "hourly_limits", ru.hourly_limits(merged))
     limits = spark.read.parquet(store.path(run, "hourly_limits"))
-    counts["reading_detail"] = store.write(run, "reading_detail", rd.reading_detail(s.live_raw, city),
-                                           PARTITIONS["reading_detail"])
+    counts["reading_detail"] = store.write(run, "reading_detail", rd.reading_detail(s.live_raw, city))
     counts["current_alerts"] = store.write(run, "current_alerts", al.exceedances(s.live, limits))
     counts["station_ranking"] = store.write(
         run, "station_ranking", ru.pollution_ranking(ru.station_stats(s.live, s.as_of))

@@ -52,14 +52,19 @@ def map_header(h: Column) -> Column:
 
 
 def _file_layout(files: DataFrame) -> DataFrame:
-    """Per file: its lines, the mapped header and the stem's station id."""
+    """Per file: its lines, the mapped header and the stem's station id.
+
+    Files are spread over tasks by name first: a listing packs many small
+    files into few row groups, and each file explodes into thousands of
+    lines, so without it one task would parse every line.
+    """
     text = F.decode(F.col("content"), "ISO-8859-1")
-    lines = F.split(text, r"\r?\n", -1)
     stem = F.regexp_extract("file_name", r"^(.*?)(\.[^.]*)?$", 1)
-    return files.select(
+    split = files.repartition("file_name").select("file_name", F.split(text, r"\r?\n", -1).alias("lines"))
+    return split.select(
         "file_name",
-        lines.alias("lines"),
-        F.transform(F.split(F.element_at(lines, 1), ";", -1), map_header).alias("header_map"),
+        "lines",
+        F.transform(F.split(F.element_at("lines", 1), ";", -1), map_header).alias("header_map"),
         F.when(stem.rlike(r"^\d+$"), stem.try_cast("bigint")).alias("objectid"),
         stem.rlike(r"^\d+$").alias("numeric_stem"),
     ).withColumn("mapped", F.filter("header_map", lambda x: x.isNotNull())).withColumn(
@@ -67,9 +72,9 @@ def _file_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _cell(cells: Column, header_map: Column, target: str) -> Column:
-    idx = F.array_position(header_map, F.lit(target)).cast("int")
-    raw = F.when(idx > 0, F.trim(F.try_element_at(cells, idx)))
+def _cell(cells: Column, idx: Column) -> Column:
+    """Trimmed text of the 1-based cell ``idx`` (0 = the file has no such column); blank is null."""
+    raw = F.when((idx > 0) & (idx <= F.size(cells)), F.trim(F.element_at(cells, idx)))
     return F.when(raw != F.lit(""), raw)
 
 
@@ -88,16 +93,19 @@ def parse_daily_files(files: DataFrame) -> DataFrame:
     """
     layout = _file_layout(files)
     lines = layout.select(
-        "file_name", "objectid", "conflict", "header_map",
+        "file_name", "objectid", "conflict",
+        *[F.array_position("header_map", F.lit(t)).cast("int").alias(f"_idx_{t}") for t in TARGETS],
         F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"),
-    )
-    cells = F.split(F.col("line"), ";", -1)
-    day = _parse_day(_cell(cells, F.col("header_map"), "date"))
-    return lines.select(
+    ).withColumn("_cells", F.split(F.col("line"), ";", -1))
+    cells = lines.select(
         "objectid", "file_name", "conflict", (F.col("pos") + 1).cast("int").alias("line_no"),
-        utc_midnight(day).alias("fecha_medicion"),
-        *[_parse_decimal(_cell(cells, F.col("header_map"), m)).alias(m) for m in MEASURES],
-    ).where(F.col("fecha_medicion").isNotNull())
+        *[_cell(F.col("_cells"), F.col(f"_idx_{t}")).alias(f"_{t}") for t in TARGETS],
+    )
+    dated = cells.withColumn("_day", _parse_day(F.col("_date"))).where(F.col("_day").isNotNull())
+    return dated.select(
+        "objectid", "file_name", "conflict", "line_no", utc_midnight(F.col("_day")).alias("fecha_medicion"),
+        *[_parse_decimal(F.col(f"_{m}")).alias(m) for m in MEASURES],
+    )
 
 
 def load_daily_history(files: DataFrame, stations: DataFrame) -> DataFrame:

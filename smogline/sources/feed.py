@@ -67,9 +67,13 @@ def _is_number(kind: Column) -> Column:
     return (kind == F.lit("BIGINT")) | kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE"))
 
 
-def record_problems(record: Column) -> Column:
-    """Array of reasons why one record breaks the input contract; empty when it is valid."""
-    v = F.try_parse_json(record)
+def record_problems(record: Column, v: Column | None = None) -> Column:
+    """Array of reasons why one record breaks the input contract; empty when it is valid.
+
+    ``v`` is the record parsed as a VARIANT; pass a column holding it so the
+    record is parsed once instead of once per check.
+    """
+    v = F.try_parse_json(record) if v is None else v
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     checks: list[tuple[Column, str]] = []
     keys = F.json_object_keys(record)
@@ -104,14 +108,13 @@ def record_problems(record: Column) -> Column:
         text = F.try_variant_get(v, f"$.{name}", "string")
         numeric_text = (kind == F.lit("STRING")) & F.trim(text).try_cast("double").isNotNull()
         checks.append((_present(kind) & ~(_is_number(kind) | numeric_text), f"{name} not a number"))
-    reasons = F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks])
-    found = F.filter(reasons, lambda r: r.isNotNull())
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
     return F.when(~is_object, F.array(F.lit("record not an object"))).otherwise(found)
 
 
-def typed_record(record: Column) -> list[Column]:
-    """The record's fields typed as the raw live table stores them."""
-    v = F.try_parse_json(record)
+def typed_record(record: Column, v: Column | None = None) -> list[Column]:
+    """The record's fields typed as the raw live table stores them (``v``: the parsed record)."""
+    v = F.try_parse_json(record) if v is None else v
     oid = F.coalesce(
         F.try_variant_get(v, "$.objectid", "bigint"),
         F.try_variant_get(v, "$.objectid", "string").try_cast("bigint"),
@@ -138,7 +141,11 @@ def validate_records(responses: DataFrame, reject: str = "batch") -> tuple[DataF
     rejection frame has one row per bad record, plus one with a null
     position per body that is not JSON with a ``results`` array.
     """
-    records = feed_records(responses).withColumn("problems", record_problems(F.col("record")))
+    records = (
+        feed_records(responses)
+        .withColumn("_v", F.try_parse_json("record"))
+        .withColumn("problems", record_problems(F.col("record"), F.col("_v")))
+    )
     bad_bodies = responses.where(~body_has_results(F.col("body"))).select(
         "response_id", F.lit(None).cast("int").alias("position"), F.lit("body is not JSON with a results array").alias("reason")
     )
@@ -152,7 +159,7 @@ def validate_records(responses: DataFrame, reject: str = "batch") -> tuple[DataF
         valid = records.withColumn("_ok", batch_ok).where("_ok").drop("_ok")
     elif reject != "row":
         raise ValueError("reject must be 'batch' or 'row'")
-    return valid.drop("problems"), rejected
+    return valid.drop("problems", "_v"), rejected
 
 
 def ingest_records(valid: DataFrame) -> DataFrame:
@@ -165,7 +172,8 @@ def ingest_records(valid: DataFrame) -> DataFrame:
 
 def batch_summary(responses: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per response: records, invalid records, outcome and readings it inserted."""
-    parsed = feed_records(responses).withColumn("_bad", (F.size(record_problems(F.col("record"))) > 0).cast("int"))
+    parsed = feed_records(responses).withColumn("_v", F.try_parse_json("record"))
+    parsed = parsed.withColumn("_bad", (F.size(record_problems(F.col("record"), F.col("_v"))) > 0).cast("int"))
     per = parsed.groupBy("response_id").agg(F.count("*").alias("_n"), F.sum("_bad").alias("_invalid"))
     ins = inserted.groupBy("response_id").agg(F.count("*").alias("inserted"))
     base = responses.select("response_id", "fetched_at", body_has_results(F.col("body")).alias("_ok"))
