@@ -59,6 +59,14 @@ def _kind(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
+def _is_object(v: Column, path: str) -> Column:
+    """Whether the value at ``path`` is a JSON object (a cast to an empty struct succeeds only then).
+
+    Cheaper than naming the value's type, which spells out every nested field.
+    """
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
+
+
 def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != F.lit("VOID"))
 
@@ -74,13 +82,17 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
     record is parsed once instead of once per check.
     """
     v = F.try_parse_json(record) if v is None else v
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = _is_object(v, "$")
     checks: list[tuple[Column, str]] = []
     keys = F.json_object_keys(record)
     extra = F.array_except(keys, F.array(*[F.lit(f) for f in FIELDS]))
     checks.append((F.size(extra) > 0, "unknown field"))
     for name in REQUIRED:
-        checks.append((~_present(_kind(v, name)), f"missing {name}"))
+        if name in ("geo_shape", "geo_point_2d"):
+            missing = F.get_json_object(record, f"$.{name}").isNull()
+        else:
+            missing = ~_present(_kind(v, name))
+        checks.append((missing, f"missing {name}"))
     oid_kind = _kind(v, "objectid")
     oid_text = F.try_variant_get(v, "$.objectid", "string")
     oid_ok = (
@@ -101,8 +113,8 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
     checks.append((_present(fecha_kind) & ((fecha_kind != F.lit("STRING")) | fecha.isNull()),
                    "fecha_carg not an ISO-8601 instant"))
     for name in ("geo_shape", "geo_point_2d"):
-        kind = _kind(v, name)
-        checks.append((_present(kind) & ~kind.startswith("OBJECT"), f"{name} not an object"))
+        present = F.get_json_object(record, f"$.{name}").isNotNull()
+        checks.append((present & ~_is_object(v, f"$.{name}"), f"{name} not an object"))
     for name in MEASURES:
         kind = _kind(v, name)
         text = F.try_variant_get(v, f"$.{name}", "string")
@@ -133,6 +145,26 @@ def typed_record(record: Column, v: Column | None = None) -> list[Column]:
     return [cols[c] for c in INGESTED_COLUMNS if c in cols]
 
 
+def checked_records(responses: DataFrame) -> DataFrame:
+    """Feed records with their list of contract problems, computed once and checkpointed.
+
+    Filters on the problems would otherwise be pushed below the projection
+    and repeat the JSON parsing once per check; the checkpoint (into the
+    session's checkpoint folder) fixes the result so every later filter and
+    join reads it.
+    """
+    records = (
+        feed_records(responses)
+        .withColumn("_v", F.try_parse_json("record"))
+        .withColumn("problems", record_problems(F.col("record"), F.col("_v")))
+        .drop("_v")
+    )
+    records.persist()
+    checked = records.checkpoint(eager=True)
+    records.unpersist()
+    return checked
+
+
 def validate_records(responses: DataFrame, reject: str = "batch") -> tuple[DataFrame, DataFrame]:
     """Split feed records into valid ones and rejections.
 
@@ -141,11 +173,7 @@ def validate_records(responses: DataFrame, reject: str = "batch") -> tuple[DataF
     rejection frame has one row per bad record, plus one with a null
     position per body that is not JSON with a ``results`` array.
     """
-    records = (
-        feed_records(responses)
-        .withColumn("_v", F.try_parse_json("record"))
-        .withColumn("problems", record_problems(F.col("record"), F.col("_v")))
-    )
+    records = checked_records(responses)
     bad_bodies = responses.where(~body_has_results(F.col("body"))).select(
         "response_id", F.lit(None).cast("int").alias("position"), F.lit("body is not JSON with a results array").alias("reason")
     )
@@ -159,12 +187,13 @@ def validate_records(responses: DataFrame, reject: str = "batch") -> tuple[DataF
         valid = records.withColumn("_ok", batch_ok).where("_ok").drop("_ok")
     elif reject != "row":
         raise ValueError("reject must be 'batch' or 'row'")
-    return valid.drop("problems", "_v"), rejected
+    return valid.drop("problems"), rejected
 
 
 def ingest_records(valid: DataFrame) -> DataFrame:
     """Typed readings from valid records, first arrival per (station, instant) by response then position."""
-    typed = valid.select(*typed_record(F.col("record")), "response_id", F.col("fetched_at").alias("ingested_at"),
+    valid = valid.withColumn("_v", F.try_parse_json("record"))
+    typed = valid.select(*typed_record(F.col("record"), F.col("_v")), "response_id", F.col("fetched_at").alias("ingested_at"),
                          "position")
     rn = F.row_number().over(Window.partitionBy("objectid", "fecha_carg").orderBy("response_id", "position"))
     return typed.withColumn("_rn", rn).where("_rn = 1").select(*INGESTED_COLUMNS)
