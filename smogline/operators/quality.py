@@ -68,17 +68,25 @@ def check_relationship(child: DataFrame, parent: DataFrame, column: str = "stati
         child.where(F.col(column).isNotNull())
         .select(_first_col_text(child), column)
         .join(keys, column, "left_anti")
+        .select("row_key", column)
     )
 
 
 def duplicate_limit_keys(limits: DataFrame) -> DataFrame:
-    """(station, hour of day) pairs with more than one learned limit row."""
-    return (
-        limits.groupBy("station_id", "hour_of_day")
-        .agg(F.array_sort(F.array_distinct(F.collect_list("station_name"))).alias("names"),
-             F.count("*").alias("rows"))
-        .where("rows > 1")
+    """(station, hour of day) pairs with more than one learned limit row.
+
+    ``names`` lists the distinct names in ascending order; a missing name is a
+    name of its own and comes last.
+    """
+    grouped = limits.groupBy("station_id", "hour_of_day").agg(
+        F.array_sort(F.collect_set("station_name")).alias("_named"),
+        F.max(F.col("station_name").isNull()).alias("_has_null"),
+        F.count("*").alias("rows"),
+    )
+    names = F.when(F.col("_has_null"), F.concat("_named", F.array(F.lit(None).cast("string")))).otherwise(
+        F.col("_named")
     )
+    return grouped.where("rows > 1").select("station_id", "hour_of_day", names.alias("names"), "rows")
 
 
 def check_freshness(live_raw: DataFrame, as_of, warn: dt.timedelta = dt.timedelta(hours=2),

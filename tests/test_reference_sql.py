@@ -13,16 +13,25 @@ RAW = ("live_readings", "simulated_hourly", "stations", "sent_alerts", "delivery
 SQL = oracle.all_sql()
 
 
+# The regular tables and a small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(data_dir):
-    con = duck_connection(f"{data_dir}/sf0.01", RAW)
+def duck(folder):
+    con = duck_connection(folder, RAW)
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_dir, duck, name):
-    result = getattr(q, name)(spark, f"{data_dir}/sf0.01")
+def test_query_matches_reference_sql(spark, folder, duck, name):
+    result = getattr(q, name)(spark, folder)
     expected_cols = duck.sql(SQL[name]).columns
     columns = [c for c in expected_cols if c in result.columns]
     assert columns == expected_cols, f"missing columns: {set(expected_cols) - set(result.columns)}"
