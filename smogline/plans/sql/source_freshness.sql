@@ -1,0 +1,7 @@
+WITH as_of AS (SELECT max(fecha_carg) AS t FROM live_readings)
+SELECT max(ingested_at) AS newest,
+       CAST(floor((epoch_us(as_of.t) - epoch_us(max(ingested_at))) / 1000000.0) AS BIGINT) AS age_seconds,
+       CASE WHEN max(ingested_at) IS NULL THEN 'error'
+            WHEN (epoch_us(as_of.t) - epoch_us(max(ingested_at))) / 1000000.0 <= 7200 THEN 'pass'
+            WHEN (epoch_us(as_of.t) - epoch_us(max(ingested_at))) / 1000000.0 <= 21600 THEN 'warn' ELSE 'error' END AS status
+FROM live_readings, as_of GROUP BY as_of.t
