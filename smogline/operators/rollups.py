@@ -2,8 +2,9 @@
 
 Groups include the station name as well as its id, so a renamed station gets
 one row per name. ``n`` is ``count(*)`` and so counts readings whose measures
-are null. All aggregates are single-pass hash aggregates with map-side
-partial aggregation.
+are null. The rollups are single-pass hash aggregates with map-side partial
+aggregation; the learned limits go through a per-value histogram so that no
+group's values are ever held in one task's memory.
 """
 
 from __future__ import annotations
@@ -138,15 +139,64 @@ def station_dimension(merged: DataFrame) -> DataFrame:
     return agg.withColumn("days_active", F.timestamp_diff("DAY", "first_at", "last_at").cast("int"))
 
 
-def hourly_limits(merged: DataFrame, q: float = 0.75) -> DataFrame:
+LIMIT_KEYS = ("station_id", "station_name", "city", "hour_of_day")
+
+
+def hourly_limits(merged: DataFrame, q: float = 0.75, method: str = "histogram") -> DataFrame:
     """Learned limit per station, name and UTC hour of day: the exact interpolated percentile.
 
-    The exact percentile keeps one count per distinct value of each group,
-    merged across partitions, so its memory follows distinct values, not rows.
+    Sorted non-null values v1..vk give position 1 + q(k − 1) and the value
+    interpolated between its neighbours; ``n`` counts every reading.
+
+    ``method='histogram'`` (the default) first counts readings per group,
+    pollutant and distinct value, a hash aggregation spread over the values,
+    so a station holding a large share of all readings is split across
+    tasks. A window over each group's distinct values (a sort that can spill)
+    then finds the two neighbours of the percentile position. Nothing holds
+    a whole group in memory. ``method='aggregate'`` uses Spark's exact
+    ``percentile`` aggregate, one in-memory value map per group, which is
+    simpler and faster while groups have few distinct values.
     """
-    return (
-        merged.groupBy("station_id", "station_name", "city", F.hour("measured_at").alias("hour_of_day"))
-        .agg(*[r2(F.percentile(p, q)).alias(f"p75_{p}") for p in POLLUTANTS], F.count("*").alias("n"))
+    keyed = merged.withColumn("hour_of_day", F.hour("measured_at"))
+    n = keyed.groupBy(*LIMIT_KEYS).agg(F.count("*").alias("n"))
+    if method == "aggregate":
+        return keyed.groupBy(*LIMIT_KEYS).agg(
+            *[r2(F.percentile(p, q)).alias(f"p75_{p}") for p in POLLUTANTS], F.count("*").alias("n")
+        )
+    if method != "histogram":
+        raise ValueError("method must be 'histogram' or 'aggregate'")
+    values = keyed.select(
+        *LIMIT_KEYS,
+        F.inline(F.array(*[F.struct(F.lit(p).alias("pollutant"), F.col(p).alias("v")) for p in POLLUTANTS])),
+    ).where(F.col("v").isNotNull())
+    counts = values.groupBy(*LIMIT_KEYS, "pollutant", "v").agg(F.count("*").alias("c"))
+    group = Window.partitionBy(*LIMIT_KEYS, "pollutant")
+    ranked = counts.select(
+        "*",
+        F.sum("c").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+        F.sum("c").over(group).alias("k"),
+    )
+    position = (F.col("k") - 1) * F.lit(q)
+    lo_rank = F.floor(position) + 1
+    hi_rank = F.ceil(position) + 1
+
+    def holds(rank: Column) -> Column:
+        return (F.col("upto") - F.col("c") < rank) & (rank <= F.col("upto"))
+
+    neighbours = ranked.where(holds(lo_rank) | holds(hi_rank)).groupBy(*LIMIT_KEYS, "pollutant").agg(
+        F.min(F.when(holds(lo_rank), F.col("v"))).alias("lo"),
+        F.min(F.when(holds(hi_rank), F.col("v"))).alias("hi"),
+        F.first(position - F.floor(position)).alias("frac"),
+    )
+    interpolated = neighbours.select(
+        *LIMIT_KEYS, "pollutant", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("p")
+    )
+    wide = interpolated.groupBy(*LIMIT_KEYS).agg(
+        *[r2(F.max(F.when(F.col("pollutant") == F.lit(p), F.col("p")))).alias(f"p75_{p}") for p in POLLUTANTS]
+    )
+    on = [n[k].eqNullSafe(wide[k]) for k in LIMIT_KEYS]
+    return n.join(wide, on, "left").select(
+        *[n[k] for k in LIMIT_KEYS], *[wide[f"p75_{p}"] for p in POLLUTANTS], n["n"]
     )
 
 
