@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from smogline.operators import alerts as al
-from smogline.sources import feed, sinks
+from smogline.sources import daily_files, feed, sinks
 from smogline.sources.tables import LEDGER_SCHEMA
 
 LIVE_KEY = ("objectid", "fecha_carg")
@@ -32,6 +32,20 @@ def load_once(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def load_daily_history(spark: SparkSession, files: DataFrame, stations: DataFrame, target: str,
+                       report: str) -> DataFrame:
+    """Load the daily history files once and report every file that was skipped or loaded nothing.
+
+    The report (file, mapped header, data lines, rows loaded, status) is
+    written next to the table on every run, so skipped stems, unknown
+    stations and conflicting headers are visible. Returns the table's rows.
+    """
+    table = load_once(spark, daily_files.load_daily_history(files, stations), target)
+    audit = daily_files.header_audit(files, stations, loaded=table)
+    audit.where(F.col("status") != F.lit("loaded")).write.mode("overwrite").parquet(report)
+    return table
+
+
 def ingest_feed(spark: SparkSession, responses: DataFrame, target: str, quarantine: str, batch_id=None):
     """Validate feed responses, quarantine rejected batches and insert unseen readings once.
 

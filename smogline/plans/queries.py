@@ -46,9 +46,10 @@ def load_simulated_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_daily_history(spark: SparkSession, root: str) -> DataFrame:
-    """Raw daily table loaded once from the per-station history files."""
+    """Raw daily table loaded once from the per-station history files, with a report of skipped files."""
     s = Sources(spark, root)
-    return jobs.load_once(spark, s.history, f"{job_folder(spark, 'raw_daily')}/daily")
+    folder = job_folder(spark, "raw_daily")
+    return jobs.load_daily_history(spark, s.table("daily_files"), s.stations, f"{folder}/daily", f"{folder}/report")
 
 
 def daily_header_audit(spark: SparkSession, root: str) -> DataFrame:

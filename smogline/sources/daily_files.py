@@ -119,12 +119,17 @@ def load_daily_history(files: DataFrame, stations: DataFrame) -> DataFrame:
     return join_small(lines, catalogue, ["objectid"]).select(*HISTORY_COLUMNS)
 
 
-def header_audit(files: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per file: mapped targets in header order, data lines, rows loaded and a status."""
+def header_audit(files: DataFrame, stations: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Per file: mapped targets in header order, data lines, rows loaded and a status.
+
+    ``loaded`` is the raw daily table when it is already written; without
+    it the files are parsed again to count what would load.
+    """
     layout = _file_layout(files)
     data_lines = F.size(F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))),
                                  lambda l: F.trim(l) != F.lit("")))
-    loaded = load_daily_history(files, stations).groupBy("file_name").agg(F.count("*").alias("loaded"))
+    history = load_daily_history(files, stations) if loaded is None else loaded
+    loaded = history.groupBy("file_name").agg(F.count("*").alias("loaded"))
     known = stations.select("objectid", F.lit(True).alias("_known"))
     base = join_small(layout, known, ["objectid"], "left")
     joined = base.join(loaded, "file_name", "left")
