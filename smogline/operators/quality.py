@@ -112,17 +112,12 @@ def reconcile_layers(counts: dict[str, DataFrame], null_time: dict[str, DataFram
     layer equals its raw layer minus null timestamps, merged is at least
     staged live, and every mart is non-empty.
     """
+    named = {**counts, **{f"_null_{layer}": df for layer, df in null_time.items()}}
     rows = None
-    for layer, df in counts.items():
+    for layer, df in named.items():
         one = df.agg(F.count("*").alias("rows")).select(F.lit(layer).alias("layer"), "rows")
         rows = one if rows is None else rows.unionByName(one)
-    nulls = None
-    for layer, df in null_time.items():
-        one = df.agg(F.count("*").alias("n")).select(F.lit(layer).alias("raw"), "n")
-        nulls = one if nulls is None else nulls.unionByName(one)
-    wide = rows.groupBy().pivot("layer", list(counts)).agg(F.first("rows"))
-    null_wide = nulls.groupBy().pivot("raw", list(null_time)).agg(F.first("n"))
-    both = wide.crossJoin(null_wide.select(*[F.col(c).alias(f"_null_{c}") for c in null_time]))
+    both = rows.groupBy().pivot("layer", list(named)).agg(F.first("rows"))
 
     def check(layer: str) -> Column:
         c = F.col(f"`{layer}`")
@@ -137,7 +132,7 @@ def reconcile_layers(counts: dict[str, DataFrame], null_time: dict[str, DataFram
 
     checks = F.array(*[F.struct(F.lit(layer).alias("layer"), check(layer).alias("passed")) for layer in counts])
     verdict = both.select(F.inline(checks))
-    return rows.join(verdict, "layer").select("layer", "rows", "passed")
+    return rows.where(~F.col("layer").startswith("_null_")).join(verdict, "layer").select("layer", "rows", "passed")
 
 
 @dataclass

@@ -128,11 +128,12 @@ def alerting_stations(alerts: DataFrame, since=None) -> DataFrame:
 
 def network_summary(dimension: DataFrame, alerts: DataFrame, since=None) -> DataFrame:
     """Stations in the station table, distinct stations with an alert, and their difference."""
-    total = dimension.agg(F.count("*").alias("total_stations"))
-    alerting = alerting_stations(alerts, since).agg(F.count("*").alias("alerting"))
-    return total.crossJoin(alerting).select(
-        "total_stations", "alerting", (F.col("total_stations") - F.col("alerting")).alias("ok")
+    both = dimension.select(F.lit(1).alias("_row"), F.lit(None).cast("bigint").alias("_alerting")).unionByName(
+        alerting_stations(alerts, since).select(F.lit(None).cast("int").alias("_row"),
+                                                F.col("station_id").alias("_alerting"))
     )
+    counts = both.agg(F.count("_row").alias("total_stations"), F.count("_alerting").alias("alerting"))
+    return counts.select("total_stations", "alerting", (F.col("total_stations") - F.col("alerting")).alias("ok"))
 
 
 def last_update(live_raw: DataFrame, offset_hours: int = 2) -> DataFrame:
