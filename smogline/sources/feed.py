@@ -9,7 +9,7 @@ integer, and every failure gets its own reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogline.functions.timeparts import parse_iso_instant
@@ -34,6 +34,23 @@ INGESTED_COLUMNS = (
 )
 
 
+def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Feed responses landed as files, one JSON body per file, as ``(response_id, fetched_at, body)``.
+
+    The landing order is the number in the file name (``<response_id>.json``);
+    ``fetched_at`` is the file's modification time. Each file is read whole,
+    so a truncated body stays one (unparseable) response.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    return files.select(
+        F.regexp_extract("_name", r"(\d+)", 1).try_cast("bigint").alias("response_id"), "fetched_at", "body"
+    )
+
+
 def feed_records(responses: DataFrame) -> DataFrame:
     """One row per element of each body's ``results`` array, with its 0-based position.
 

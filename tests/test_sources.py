@@ -164,3 +164,19 @@ def test_first_per_key_bypasses_null_keys(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), (1, 3), (1, 4)], "k bigint, o bigint")
     kept = sorted(r.o for r in sinks.first_per_key(df, ["k"], [F.col("o")]).collect())
     assert kept == [1, 2, 3]
+
+
+def test_landed_response_files_ingest_like_the_table(spark, data_dir, scratch):
+    from pathlib import Path
+
+    responses = spark.read.parquet(f"{data_dir}/sf0.001/feed_responses.parquet")
+    folder = Path(scratch) / "landing"
+    folder.mkdir()
+    for r in responses.collect():
+        (folder / f"{r.response_id}.json").write_text(r.body, encoding="utf-8")
+    landed = feed.read_landed_responses(spark, str(folder))
+    assert sorted(r.response_id for r in landed.collect()) == sorted(r.response_id for r in responses.collect())
+    cols = ["objectid", "fecha_carg", "no2", "response_id"]
+    from_files = feed.ingest_records(feed.validate_records(landed)[0]).select(*cols)
+    from_table = feed.ingest_records(feed.validate_records(responses)[0]).select(*cols)
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
