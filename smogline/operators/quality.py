@@ -2,15 +2,15 @@
 
 Each check returns the violating rows (empty means it passes); NULLs pass
 every check except not-null. ``quality_report`` runs a list of declared
-rules and turns failure counts into a status per rule, in one job: every
-rule's count is a one-row aggregate and the rows are unioned.
+rules and turns failure counts into a status per rule, in one job: row
+rules on one table share a single aggregation, and the counts are unioned.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +46,15 @@ def check_unique(df: DataFrame, key: Sequence[str], where: Column | str | None =
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """Rows whose non-null value is outside the accepted set (exact comparison)."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & ~c.isin(list(values))).select(
-        _first_col_text(df), c.cast("string").alias("value")
+    return df.where(value_violation(column, values)).select(
+        _first_col_text(df), F.col(column).cast("string").alias("value")
     )
 
 
 def check_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
     """Rows whose non-null value is outside ``[lo, hi]``."""
-    c = F.col(column)
-    return df.where(c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))).select(
-        _first_col_text(df), c.cast("double").alias("value")
+    return df.where(range_violation(column, lo, hi)).select(
+        _first_col_text(df), F.col(column).cast("double").alias("value")
     )
 
 
@@ -137,23 +135,63 @@ def reconcile_layers(counts: dict[str, DataFrame], null_time: dict[str, DataFram
 
 @dataclass
 class Rule:
-    """One declared data test: a name, the table it runs on, its violating rows and a severity."""
+    """One declared data test: a name, the table it runs on, a severity, and what it checks.
+
+    A row rule gives ``frame`` and ``condition`` (true on a violating row);
+    every row rule on the same frame is counted in one pass. Other rules
+    (uniqueness, relationships) give their ``violations`` frame.
+    """
 
     name: str
     table: str
-    violations: DataFrame
+    violations: DataFrame | None = None
     severity: str = "error"
-    kind: str = field(default="row")
+    kind: str = "row"
+    frame: DataFrame | None = None
+    condition: Column | None = None
+
+
+def null_violation(column: str) -> Column:
+    return F.col(column).isNull()
+
+
+def value_violation(column: str, values: Sequence) -> Column:
+    c = F.col(column)
+    return c.isNotNull() & ~c.isin(list(values))
+
+
+def range_violation(column: str, lo: float, hi: float) -> Column:
+    c = F.col(column)
+    return c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))
+
+
+def _report_row(rule: Rule, failures: Column) -> Column:
+    return F.struct(
+        F.lit(rule.name).alias("rule"), F.lit(rule.table).alias("table_name"), F.lit(rule.kind).alias("kind"),
+        failures.cast("bigint").alias("failures"), F.lit(rule.severity).alias("severity"),
+    )
 
 
 def quality_report(rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: failure count, severity and status (pass, warn or error)."""
-    out = None
+    """One row per rule: failure count, severity and status (pass, warn or error).
+
+    Row rules are counted with one ``count_if`` per rule in a single
+    aggregation per table, so each table is scanned once for all of them.
+    """
+    parts = []
+    frames: dict[int, tuple[DataFrame, list[Rule]]] = {}
+    for rule in rules:
+        if rule.condition is not None:
+            frames.setdefault(id(rule.frame), (rule.frame, []))[1].append(rule)
+    for frame, row_rules in frames.values():
+        counts = frame.agg(*[F.count_if(r.condition).alias(f"_c{i}") for i, r in enumerate(row_rules)])
+        parts.append(counts.select(F.inline(F.array(*[_report_row(r, F.col(f"_c{i}")) for i, r in enumerate(row_rules)]))))
     for rule in rules:
-        one = rule.violations.agg(F.count("*").alias("failures")).select(
-            F.lit(rule.name).alias("rule"), F.lit(rule.table).alias("table_name"), F.lit(rule.kind).alias("kind"),
-            "failures", F.lit(rule.severity).alias("severity"),
-        )
-        out = one if out is None else out.unionByName(one)
+        if rule.condition is None:
+            counted = rule.violations.agg(F.count("*").alias("_n"))
+            parts.append(counted.select(F.inline(F.array(_report_row(rule, F.col("_n"))))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return out.withColumn("status", status)

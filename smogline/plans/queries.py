@@ -394,28 +394,31 @@ def quality_report(spark: SparkSession, root: str, city: str = DEFAULT_CITY) ->
     rules = []
     for table, df in (("raw_live", s.live_raw), ("raw_simulated", s.simulated_raw)):
         for c in ("objectid", "fecha_carg", "nombre"):
-            rules.append(qa.Rule(f"not_null_{c}", table, qa.check_not_null(df, [c])))
+            rules.append(qa.Rule(f"not_null_{c}", table, frame=df, condition=qa.null_violation(c)))
         rules.append(qa.Rule("unique_objectid_fecha_carg", table, qa.check_unique(df, ["objectid", "fecha_carg"], keyed),
                              kind="unique"))
     for c in ("objectid", "fecha_medicion", "nombre"):
-        rules.append(qa.Rule(f"not_null_{c}", "raw_daily", qa.check_not_null(s.history, [c])))
+        rules.append(qa.Rule(f"not_null_{c}", "raw_daily", frame=s.history, condition=qa.null_violation(c)))
     for table, df, time_col in (("daily_mart", s.daily, "day"), ("hourly_mart", s.hourly, "hour")):
         for c in (time_col, "station_id", "city", "station_name"):
-            rules.append(qa.Rule(f"not_null_{c}", table, qa.check_not_null(df, [c])))
+            rules.append(qa.Rule(f"not_null_{c}", table, frame=df, condition=qa.null_violation(c)))
         rules.append(qa.Rule(f"unique_{time_col}_station_id", table, qa.check_unique(df, [time_col, "station_id"]),
                              kind="unique"))
-        rules.append(qa.Rule("accepted_city", table, qa.check_accepted_values(df, "city", [city])))
+        rules.append(qa.Rule("accepted_city", table, frame=df, condition=qa.value_violation("city", [city])))
         rules.append(qa.Rule("relationship_station_id", table, qa.check_relationship(df, s.dimension),
                              kind="relationship"))
-    rules.append(qa.Rule("accepted_source", "daily_mart",
-                         qa.check_accepted_values(s.daily, "source", ["historical_real", "intermediate"])))
+    rules.append(qa.Rule("accepted_source", "daily_mart", frame=s.daily,
+                         condition=qa.value_violation("source", ["historical_real", "intermediate"])))
     for col, lo, hi in DAILY_RANGES:
         severity = "error" if col == "n" else "warn"
-        rules.append(qa.Rule(f"range_{col}", "daily_mart", qa.check_range(s.daily, col, lo, hi), severity))
+        rules.append(qa.Rule(f"range_{col}", "daily_mart", severity=severity, frame=s.daily,
+                             condition=qa.range_violation(col, lo, hi)))
     for col, lo, hi in HOURLY_RANGES:
         severity = "error" if col == "n" else "warn"
-        rules.append(qa.Rule(f"range_{col}", "hourly_mart", qa.check_range(s.hourly, col, lo, hi), severity))
+        rules.append(qa.Rule(f"range_{col}", "hourly_mart", severity=severity, frame=s.hourly,
+                             condition=qa.range_violation(col, lo, hi)))
     rules.append(qa.Rule("unique_station_hour_of_day", "hourly_limits", qa.duplicate_limit_keys(s.limits),
                          severity="warn", kind="unique"))
+    rules.sort(key=lambda r: (r.table, r.name))
     return qa.quality_report(rules)
 
