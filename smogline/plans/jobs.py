@@ -6,7 +6,7 @@ job runs over landed files, a streaming micro-batch or a test's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,19 @@ LIVE_KEY = ("objectid", "fecha_carg")
 ITEM_KEY = ("station_id", "alert_at", "pollutant")
 
 
+
+def reading_day() -> Column:
+    """UTC day of a raw reading. Raw readings are stored by it, so insert-once
+    checks and day recomputations read only the days a batch touches."""
+    return F.to_date("fecha_carg")
+
+
 def ingest_live(spark: SparkSession, arrivals: DataFrame, target: str, batch_id=None) -> DataFrame:
     """Append unseen readings of an arrival batch to the raw live table, the lowest id winning.
 
     Returns the inserted rows; running the same batch again inserts nothing new.
     """
-    return sinks.append_new(spark, arrivals, target, LIVE_KEY, [F.col("id")], batch_id)
+    return sinks.append_new(spark, arrivals, target, LIVE_KEY, [F.col("id")], batch_id, day_of=reading_day())
 
 
 def load_once(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
@@ -60,7 +67,7 @@ def ingest_feed(spark: SparkSession, responses: DataFrame, target: str, quaranti
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine)
     )
     order = [F.col("response_id"), F.col("ingested_at")]
-    inserted = sinks.append_new(spark, readings, target, LIVE_KEY, order, batch)
+    inserted = sinks.append_new(spark, readings, target, LIVE_KEY, order, batch, day_of=reading_day())
     stored = sinks.read_or_empty(spark, quarantine, _with_batch(rejected.schema))
     return inserted, stored.where(F.col("batch_id") == batch).drop("batch_id")
 

@@ -63,6 +63,9 @@ def unseen(batch: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFra
     return keyed.unionByName(batch.where(~has_key))
 
 
+BOOKKEEPING = ("batch_id", "part_day")
+
+
 def append_new(
     spark: SparkSession,
     batch: DataFrame,
@@ -70,6 +73,7 @@ def append_new(
     key: Sequence[str],
     order: Sequence[Column],
     batch_id: int | str | None = None,
+    day_of: Column | None = None,
 ) -> DataFrame:
     """Insert-once append: the first row per key wins, within the batch and across batches.
 
@@ -77,20 +81,45 @@ def append_new(
     ``batch_id`` partition (a fresh id when none is given), which a retry of
     the same batch overwrites; that partition is left out of the anti-join
     so a retry sees the same target as the first attempt.
+
+    With ``day_of`` (a date computed from the key, e.g. the reading's day)
+    the target is also partitioned by that day, and the anti-join reads only
+    the days the batch touches instead of the whole stored history. The
+    distinct days of one batch are the only values brought to the driver.
     """
     batch = first_per_key(batch, key, order)
     batch_id = str(batch_id) if batch_id is not None else VersionedTables.new_run_id()
+    partitions = ["batch_id"]
+    if day_of is not None:
+        batch = batch.withColumn("part_day", day_of)
+        partitions = ["part_day", "batch_id"]
     store_schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.StringType())])
-    existing = read_or_empty(spark, target, store_schema)
-    existing = existing.where(F.col("batch_id") != F.lit(batch_id))
+    existing = read_or_empty(spark, target, store_schema).where(F.col("batch_id") != F.lit(batch_id))
+    if day_of is not None:
+        days = [r[0] for r in batch.select("part_day").where("part_day IS NOT NULL").distinct().collect()]
+        existing = existing.where(F.col("part_day").isin(days))
     new = unseen(batch, existing.drop("batch_id"), key).withColumn("batch_id", F.lit(batch_id))
+    if day_of is not None:
+        # Range-partition by day and key so each task writes a few day folders
+        # instead of every task writing a file into every day; the key columns
+        # let one busy day spread over several tasks.
+        new = new.repartitionByRange("part_day", *key)
     (
         new.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partitions)
         .parquet(target)
     )
-    return spark.read.schema(store_schema).parquet(target).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+    stored = spark.read.schema(store_schema).parquet(target).where(F.col("batch_id") == F.lit(batch_id))
+    return stored.drop(*BOOKKEEPING)
+
+
+def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """Rows stored by ``append_new`` without its partition columns; empty of ``schema`` if none yet."""
+    if not table_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(target)
+    return stored.drop(*[c for c in BOOKKEEPING if c in stored.columns])
 
 
 def backfill_once(spark: SparkSession, df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> bool:
