@@ -39,12 +39,16 @@ def as_timestamp(value) -> dt.datetime:
 
 
 def ts_lit(value) -> Column:
-    """A timestamp literal for a UTC instant."""
+    """A timestamp literal for a UTC instant; null when there is no instant (an empty table's reference time)."""
+    if value is None:
+        return F.lit(None).cast("timestamp")
     return F.lit(as_timestamp(value)).cast("timestamp")
 
 
-def midnight_days_before(as_of, days: int) -> dt.datetime:
-    """Midnight UTC of ``date(as_of) − days``."""
+def midnight_days_before(as_of, days: int) -> dt.datetime | None:
+    """Midnight UTC of ``date(as_of) − days``; None without a reference time."""
+    if as_of is None:
+        return None
     t = as_timestamp(as_of)
     d = t.date() - dt.timedelta(days=days)
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)

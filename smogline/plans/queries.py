@@ -190,7 +190,8 @@ def alert_digest(spark: SparkSession, root: str, n: int = 50, zone: str = DEFAUL
 
 def alerts_on_day(spark: SparkSession, root: str, as_of=None, null_flags: str = "propagate") -> DataFrame:
     s = Sources(spark, root, as_of=as_of)
-    return al.alerts_on_day(s.alerts, as_timestamp(s.as_of).date(), null_flags)
+    day = as_timestamp(s.as_of).date() if s.as_of is not None else None
+    return al.alerts_on_day(s.alerts, day, null_flags)
 
 
 def station_alert_map(spark: SparkSession, root: str, since=None) -> DataFrame:

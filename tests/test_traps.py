@@ -246,3 +246,15 @@ def test_freshness_grades(spark):
         assert (out.status, out.age_seconds) == (status, hours * 3600)
     empty = live_df(spark, [])
     assert check_freshness(empty, as_of).first().status == "error"
+
+
+def test_recent_window_reports_on_an_empty_table_return_no_rows(spark, scratch, data_dir):
+    from smogline.plans import queries as q
+
+    for name in ("live_readings", "simulated_hourly", "stations", "sent_alerts", "delivery_receipts",
+                 "feed_responses", "daily_files"):
+        src = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        (src.limit(0) if name == "live_readings" else src).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (q.station_stats, q.worst_stations, q.recent_daily_report, q.alerts_on_day, q.hourly_series):
+        assert query(spark, scratch).count() == 0, query.__name__
+    assert q.source_freshness(spark, scratch).first().status == "error"
