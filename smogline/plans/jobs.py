@@ -18,13 +18,17 @@ LIVE_KEY = ("objectid", "fecha_carg")
 ITEM_KEY = ("station_id", "alert_at", "pollutant")
 
 
-
 def reading_day() -> Column:
     """UTC day of a raw reading. Raw readings are stored by it, so insert-once
     checks and day recomputations read only the days a batch touches."""
     return F.to_date("fecha_carg")
 
 
+def alert_day() -> Column:
+    """UTC day of an alerted reading; the outbox and the ledger are stored by it."""
+    return F.to_date("alert_at")
+
+
 def ingest_live(spark: SparkSession, arrivals: DataFrame, target: str, batch_id=None) -> DataFrame:
     """Append unseen readings of an arrival batch to the raw live table, the lowest id winning.
 
@@ -92,8 +96,8 @@ def dispatch_alerts(spark: SparkSession, alerts: DataFrame, ledger: DataFrame, o
     """
     pending = al.pending_alerts(alerts, ledger)
     messages = al.alert_outbox(al.explode_alerts(pending))
-    sinks.append_new(spark, messages, outbox, ITEM_KEY, [F.col("message")])
-    return sinks.read_or_empty(spark, outbox, _with_batch(messages.schema)).drop("batch_id")
+    sinks.append_new(spark, messages, outbox, ITEM_KEY, [F.col("message")], day_of=alert_day())
+    return sinks.read_appended(spark, outbox, messages.schema)
 
 
 def record_deliveries(spark: SparkSession, receipts: DataFrame, items: DataFrame, ledger_path: str,
@@ -103,12 +107,11 @@ def record_deliveries(spark: SparkSession, receipts: DataFrame, items: DataFrame
     ``base_ledger`` holds rows recorded before this ledger folder existed.
     Returns the rows appended by this run.
     """
-    schema = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
-    stored = sinks.read_or_empty(spark, ledger_path, schema).drop("batch_id")
+    stored = sinks.read_appended(spark, ledger_path, LEDGER_SCHEMA).select(*LEDGER_SCHEMA.fieldNames())
     known = stored if base_ledger is None else stored.unionByName(base_ledger.select(*stored.columns))
     kwargs = {} if city is None else {"city": city}
     new = al.record_deliveries(receipts, known, items, **kwargs)
-    return sinks.append_new(spark, new, ledger_path, ITEM_KEY, [F.col("sent_at")])
+    return sinks.append_new(spark, new, ledger_path, ITEM_KEY, [F.col("sent_at")], day_of=alert_day())
 
 
 def export_json(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
