@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.llm import exact_dedup, line_dedup, token_counts
+from smogline.llm import decontamination, exact_dedup, line_dedup, near_dedup, quality, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,25 @@ def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def token_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     return token_counts.count_tokens(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic."""
+    scored = toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.selectExpr("doc_id", "held_out", "toxic_score AS score", "toxic_predicted AS predicted")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and which one stays."""
+    return near_dedup.near_copies(table(spark, folder, "documents")).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark questions, with the same or other values."""
+    found = decontamination.find_questions(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.drop("text_hash")
