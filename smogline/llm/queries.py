@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.llm import decontamination, exact_dedup, line_dedup, near_dedup, quality, token_counts, toxicity
+from smogline.llm import decontamination, exact_dedup, line_dedup, near_dedup, personal_data, pieces, quality, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark questions, with the same or other values."""
     found = decontamination.find_questions(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.drop("text_hash")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(table(spark, folder, "documents"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and the text that they decode to."""
+    return pieces.encode_texts(table(spark, folder, "documents"))
