@@ -9,11 +9,12 @@ the document throughout; otherwise the passage only has a similar form.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ from smogline.plans.session import ship_package, stored
 
 #: The part of a question's template that a document must hold.
 COVERAGE = 0.8
-NUMBER = regex.compile(r"[^\p{L}\p{N}]*\p{N}[\p{N}.,:/%-]*[^\p{L}\p{N}]*|(one|two|three|four|five|six|seven|eight|nine|ten|twelve|twenty|hundred|thousand|half)\W*")
-NAME = regex.compile(r"[^\p{L}]*\p{Lu}[\p{Ll}\p{M}'’-]+[^\p{L}]*")
+NUMBERS = frozenset("one two three four five six seven eight nine ten eleven twelve twenty thirty fifty hundred thousand half".split())
 UNITS = frozenset("mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams ounce ounces pound pounds lb"
                   " ml l litre litres liter liters gallon gallons second seconds minute minutes min hour hours day days week"
                   " weeks month months year years cent cents dollar dollars euro euros usd eur percent degrees".split())
-END = regex.compile(r".*[.!?:]\W*")
+#: Signs around a word that aren't part of it, and those that end a sentence.
+SIGNS, ENDS = string.punctuation + "“”„«»‘’…–—¿¡€£", (".", "!", "?", ":")
 WORD, PLACE, CAPITAL, LAST = 0, 1, 2, 4
 #: Bits of the filter that documents are checked against before the join: 512 KB, whatever the benchmark's size.
 FILTER_BITS = 22
@@ -36,52 +37,69 @@ SCHEMA = "{}, window bigint, place int, slots array<bigint>"
 
 
 def word_code(word: str) -> int:
-    """62 bits for the word or its placeholder, and in the last three what kind of word it is."""
-    plain = regex.sub(r"^\W+|\W+$", "", word).lower()
-    kind = LAST if END.fullmatch(word) else WORD
-    if NUMBER.fullmatch(word):
+    """61 bits for the word or its placeholder, and in the last three what kind of word it is."""
+    core = word.strip(SIGNS)
+    plain, kind = core.lower(), WORD
+    if core is not word and word.rstrip("\"')”’»").endswith(ENDS):
+        kind = LAST
+    if core[:1].isdigit() or plain in NUMBERS:
         plain, kind = "<number>", kind | PLACE
     elif plain in UNITS:
         plain, kind = "<unit>", kind | PLACE
-    elif NAME.fullmatch(word):
+    elif core[:1].isupper() and core[1:].islower():
         kind |= CAPITAL
     return xxhash.xxh3_64_intdigest(plain) & ~7 | kind
 
 
-def template(texts: list[str | None], codes: WordCodes, values: WordCodes) -> Iterator[tuple]:
-    """For each chunk: the first text's place, all windows' codes, texts and places in the text, and the values in slots.
+@cache
+def template_codes() -> WordCodes:
+    """Codes of template words, kept by a worker from task to task."""
+    return WordCodes(word_code)
 
-    A capitalised word is a name unless it begins a sentence. ``values`` holds
-    a zero for words that aren't in a slot.
-    """
-    name = np.uint64(xxhash.xxh3_64_intdigest("<name>") & ~7)
-    for (first, found, ends), (_, raw, _) in zip(chunks(texts, codes), chunks(texts, values)):
-        kind = found & np.uint64(7)
-        begins = np.ones(len(found), bool)
-        begins[1:] = (kind[:-1] & np.uint64(LAST)) > 0
-        begins[ends[ends < len(found)]] = True
-        named = ((kind & np.uint64(CAPITAL)) > 0) & ~begins
-        plain = np.where(named, name, found & ~np.uint64(7))
-        slots = np.where(named | ((kind & np.uint64(PLACE)) > 0), raw | np.uint64(1), np.uint64(0))
-        code, text, place = windows(plain, ends, WINDOW)
-        starts = np.concatenate([[0], ends[:-1]])
-        yield first, code, text, place - starts[text], np.append(slots, np.zeros(WINDOW, np.uint64)), place
+
+NAME = np.uint64(xxhash.xxh3_64_intdigest("<name>") & ~7)
+
+
+def template(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The template's words, and which of them are placeholders. A capitalised word is a name unless it begins a sentence."""
+    kind = found & np.uint64(7)
+    begins = np.ones(len(found), bool)
+    begins[1:] = (kind[:-1] & np.uint64(LAST)) > 0
+    begins[ends[ends < len(found)]] = True
+    named = ((kind & np.uint64(CAPITAL)) > 0) & ~begins
+    return np.where(named, NAME, found & ~np.uint64(7)), named | ((kind & np.uint64(PLACE)) > 0)
+
+
+def values_in(text: str, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """For each window, at these places of ``text``, a hash of the value in each slot, and 0 for other words."""
+    words = text.split()
+    size = min(WINDOW, len(words))
+    held = np.zeros((len(places), WINDOW), np.int64)
+    for row, i in zip(held, places):
+        row[:size] = [xxhash.xxh3_64_intdigest(w.strip(SIGNS).lower()) >> 1 | 1 if s else 0
+                      for w, s in zip(words[i:i + size], slots[i:i + size])]
+    return held
 
 
 def template_windows(key: str, kind: str, wanted: np.ndarray | None = None):
     """A function for ``mapInArrow`` from ``key, text`` to its template windows, or those that pass the filter ``wanted``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, values = WordCodes(word_code), WordCodes(lambda w: xxhash.xxh3_64_intdigest(regex.sub(r"^\W+|\W+$", "", w).lower()))
         for batch in batches:
-            for first, code, text, place, slots, at in template(batch["text"].to_pylist(), codes, values):
+            texts = batch["text"].to_pylist()
+            for first, found, ends in chunks(texts, template_codes()):
+                words, slots = template(found, ends)
+                code, text, place = windows(words, ends, WINDOW)
                 if wanted is not None:
                     bit = (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                     hit = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                    code, text, place, at = code[hit], text[hit], place[hit], at[hit]
-                held = slots[at[:, None] + np.arange(WINDOW)].astype(np.uint64).view(np.int64)
+                    code, text, place = code[hit], text[hit], place[hit]
+                starts = np.concatenate([[0], ends])
+                place = place - starts[text]
+                held = [values_in(texts[first + t], place[text == t], slots[starts[t]:starts[t + 1]]) for t in np.unique(text)]
                 yield pa.RecordBatch.from_arrays([
                     batch[key].take(pa.array(text + first)), pa.array(code.view(np.int64)), pa.array(place.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(code) + 1, dtype=np.int32) * WINDOW), pa.array(held.ravel())),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(code) + 1, dtype=np.int32) * WINDOW),
+                                             pa.array(np.concatenate([np.zeros(0, np.int64), *(h.ravel() for h in held)]))),
                 ], [key, "window", "place", "slots"])
 
     return run, SCHEMA.format(f"{key} {kind}")
