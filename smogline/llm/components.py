@@ -19,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct(), "links")
     while True:
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = stored(both.groupBy("node").agg(F.least(F.min("to"), "node").alias("least")), "least")
+        least = both.groupBy("node").agg(F.least(F.min("to"), "node").alias("least"))
         handed = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
         handed = stored(handed.unionByName(least.where("least < node").toDF("node", "to")).distinct(), "handed")
         least = handed.groupBy("node").agg(F.min("to").alias("least"))

@@ -120,7 +120,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
 
     One row per document and question of which the document holds ``coverage``
     or more of the template. ``same_values`` tells a verbatim question from one
-    with other numbers or names. White space, case and signs around words make
+    with other numbers or names, by the longest passage. White space, case and signs around words make
     no difference. Null and empty texts hold nothing; questions of fewer than
     five words match only documents that have no other words. Repeated rows
     count once.
@@ -141,7 +141,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
     fits = F.size("values") == F.size(F.array_distinct("values.slots"))
     items = passages.where(fits).groupBy("doc", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"),
-        F.min(F.forall("values", lambda x: x["slots"] == x["held"])).alias("same_values"))
+        F.max_by(F.forall("values", lambda x: x["slots"] == x["held"]), F.size("places")).alias("same_values"))
     return items.join(sizes, "item_id").where(F.col("n") >= coverage * F.col("size")).select(
         "doc.doc_id", "doc.text_hash", "item_id", (F.col("n") / F.col("size")).alias("coverage"), "same_values")
 

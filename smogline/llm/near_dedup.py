@@ -10,19 +10,20 @@ similarity. Only darts up to a rank that fills the coordinates are thrown, so
 a long text costs little more than a look at each element.
 
 Signatures are joined by bands. Members of a band's bucket are compared with
-the bucket's most central member, not with each other; only where a bucket
-still holds texts of different groups are further members compared with all.
-Every comparison is of the whole sets.
+the bucket's most central member and, where that leaves different groups, with
+one drawn by chance, but not all with each other. Every comparison is of the
+whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.llm.components import components
@@ -32,8 +33,6 @@ from smogline.plans.session import ship_package, stored
 SIMILARITY = 0.8
 #: 32 bands of 4 coordinates find a pair of similarity 0.8 but for one in ten million.
 BANDS, ROWS = 32, 4
-#: Members of a bucket that are compared with all others at a time, after the first.
-PIVOTS = 16
 
 
 def dart_minhash(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -79,9 +78,15 @@ def band_codes(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return code
 
 
+@cache
+def lower_codes() -> WordCodes:
+    """Codes of words without regard to case, kept by a worker from task to task."""
+    return WordCodes(lambda word: xxhash.xxh3_64_intdigest(word.lower()))
+
+
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, text_hash, text`` to ``doc_id, text_hash, words_hash, shingles, bands``."""
-    codes = WordCodes(lambda word: xxhash.xxh3_64_intdigest(word.lower()))
+    codes = lower_codes()
     for batch in batches:
         for first, found, ends in chunks(batch["text"].to_pylist(), codes):
             n = len(ends)
@@ -111,39 +116,33 @@ def similar(pairs: DataFrame, shingles: DataFrame, at_least: float) -> DataFrame
 def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
     """``node, root`` and the links between different texts, from ``bucket, row``.
 
-    After each round the members just compared with all others leave their
-    buckets, and so do buckets whose texts are all in one group. So every two
-    texts that share a bucket are compared, or known to be in one group.
+    First every member of a bucket is compared with the most central one, which
+    settles most groups. Then those not in its group are compared with a member
+    drawn by chance, another one in each bucket. Two similar texts share about
+    thirteen buckets, and so meet each other or common neighbours, while the
+    number of comparisons stays below the number of members.
     """
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(members.join(sizes, "bucket"), "members")
     central = stored(members.groupBy("row").agg(F.sum("n").alias("weight")), "weights")
-    members = stored(members.join(central, "row").select("bucket", "row", "weight"), "members")
-    links, tested, found, pivots = None, None, None, 1
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "row")
-        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        first = stored(first.select("bucket", F.col("row").alias("pivot"), "place"), "pivots")
-        pairs = members.join(first, "bucket").where("row <> pivot").select(
-            F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b")).distinct()
-        if found is not None:
-            for x in "ab":
-                root = found.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
-                pairs = pairs.join(root, x, "left").withColumn(f"root_{x}", F.coalesce(f"root_{x}", x))
-            pairs = pairs.where("root_a <> root_b").select("a", "b").join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        new = stored(similar(pairs, shingles, at_least), "similar")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        if found is None or not new.isEmpty():
-            found = components(links)
-        rest = members.join(first, (members["bucket"] == first["bucket"]) & (members["row"] == first["pivot"]), "left_anti")
-        rest = rest.join(found, rest["row"] == found["node"], "left").withColumn("root", F.coalesce("root", "row"))
-        mixed_up = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = stored(rest.join(mixed_up.select("bucket"), "bucket").select("bucket", "row", "weight"), "members")
-        if members.isEmpty():
-            return found, links
-        pivots = PIVOTS
+    shingles = stored(shingles.select("row", "shingles").join(central, "row", "left_semi"), "shingles")
+    first = members.join(central, "row").groupBy("bucket").agg(F.max(F.struct("weight", "row"))["row"].alias("pivot"))
+    links = stored(similar(compared(members, first), shingles, at_least), "similar")
+    found = components(links)
+    members = stored(members.join(found, members["row"] == found["node"], "left")
+                     .select("bucket", "row", F.coalesce("root", "row").alias("root")), "members")
+    drawn = members.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("bucket", "row"), "row", "root")).alias("drawn"), F.min("root").alias("low"),
+        F.max("root").alias("high")).where("low < high").select("bucket", "drawn.row", "drawn.root").toDF("bucket", "pivot", "other")
+    more = stored(similar(compared(members, drawn, "root <> other"), shingles, at_least), "similar")
+    links = links.unionByName(more).distinct()
+    return (found if more.isEmpty() else components(links)), links
+
+
+def compared(members: DataFrame, pivots: DataFrame, where: str = "true") -> DataFrame:
+    """The distinct pairs ``a, b`` of each bucket's members with its pivot."""
+    pairs = members.join(stored(pivots, "pivots"), "bucket").where("row <> pivot").where(where)
+    return stored(pairs.select(F.least("row", "pivot").alias("a"), F.greatest("row", "pivot").alias("b")).distinct(), "pairs")
 
 
 def near_copies(docs: DataFrame, at_least: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
