@@ -8,17 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instants the feed and the archive may carry: date, space or T, time with
-# optional fraction, then Z or a ±HH:MM offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# optional seconds and fraction, then Z or an offset with or without colon and minutes.
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(?::(\d{2})([.,]\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)$"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """Parse an ISO-8601 instant with an offset or Z; anything else is null.
 
-    Impossible calendar dates (``2025-02-30``) are null too.
+    Impossible calendar dates (``2025-02-30``) are null too. Fractions are cut
+    to microseconds.
     """
-    norm = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "+00:00")
-    parsed = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, ISO_INSTANT, i)
+
+    seconds = F.when(part(3) == "", F.lit("00")).otherwise(part(3))
+    fraction = F.rpad(F.substring(part(4), 2, 6), 6, "0")
+    offset = F.when(part(5) == "Z", F.lit("+0000")).otherwise(F.rpad(F.replace(part(5), F.lit(":"), F.lit("")), 5, "0"))
+    norm = F.concat(part(1), F.lit(" "), part(2), F.lit(":"), seconds, F.lit("."), fraction, offset)
+    parsed = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSxx"))
     return F.when(text.rlike(ISO_INSTANT), parsed)
 
 

@@ -16,7 +16,6 @@ from smogline.functions.pollutants import (
     DEFAULT_CITY, DEFAULT_ZONE, DISPLAY, ITEM_ORDER, MAIN_POLLUTANT_ORDER, POLLUTANTS, UNIT,
 )
 from smogline.functions.timeparts import local_wall_clock
-from smogline.operators.joins import join_small
 
 ALERT_COLUMNS = (
     "alert_at", "station_id", "station_name", "limit_name", "city", "hour_of_day",
@@ -24,20 +23,19 @@ ALERT_COLUMNS = (
 )
 ITEM_COLUMNS = ("station_id", "alert_at", "pollutant", "station_name", "value", "limit", "item_order")
 
-# Description and advice shown for each severity level.
+# What each severity level says about the station, and what a reader can do about it.
 LEVEL_TEXT = {
-    1: ("Mild exceedance of the usual level", "Sensitive people should limit long outdoor exertion."),
-    2: ("Moderate exceedance on two pollutants", "Reduce outdoor activity; sensitive people should stay indoors."),
-    3: ("Severe exceedance on three or more pollutants", "Avoid outdoor activity and keep windows closed."),
+    1: ("Air is worse than this station usually measures at this hour", "Check the next reading before a long run or ride."),
+    2: ("Two pollutants are above their usual range at once", "Put off hard exercise outside until one of them drops."),
+    3: ("Most pollutants rise together, well beyond the usual range", "Postpone outdoor events and follow official notices."),
 }
 
 
 def exceedances(live: DataFrame, limits: DataFrame) -> DataFrame:
     """Live readings above their learned limit for that station and hour of day.
 
-    ``live`` is staged live readings; ``limits`` the learned-limit table. The
-    limits side has at most 24 rows per station name and is broadcast after
-    a size check. A renamed station matches several limit rows, so such a
+    ``live`` is staged live readings; ``limits`` the learned-limit table, with
+    at most 24 rows per station name. A renamed station matches several limit rows, so such a
     reading alerts once per limit row (told apart by ``limit_name``).
     """
     readings = live.select(
@@ -49,7 +47,7 @@ def exceedances(live: DataFrame, limits: DataFrame) -> DataFrame:
         "station_id", "hour_of_day", F.col("station_name").alias("limit_name"),
         *[F.col(f"p75_{p}").alias(f"limit_{p}") for p in POLLUTANTS],
     )
-    joined = join_small(readings, lim, ["station_id", "hour_of_day"])
+    joined = readings.join(lim, ["station_id", "hour_of_day"])
     flags = [(F.col(f"value_{p}") > F.col(f"limit_{p}")).alias(f"alert_{p}") for p in POLLUTANTS]
     any_true = F.lit(False)
     for p in POLLUTANTS:

@@ -32,10 +32,11 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
     return first_per_key(arrivals, ["objectid", "fecha_carg"], [F.col("id")])
 
 
-def stage(raw: DataFrame, time_col: str = "fecha_carg", with_text: bool = True) -> DataFrame:
+def stage(raw: DataFrame, time_col: str = "fecha_carg", with_text: bool = True, *extra: Column) -> DataFrame:
     """Canonical reading from a raw table; rows without an instant are dropped.
 
     ``with_text`` keeps the reported quality label, which daily history lacks.
+    ``extra`` columns follow the reading's own.
     """
     cols = [
         F.col("objectid").alias("station_id"),
@@ -49,15 +50,33 @@ def stage(raw: DataFrame, time_col: str = "fecha_carg", with_text: bool = True)
         F.col("geo_point_2d.lat").alias("lat"),
         F.col("geo_point_2d.lon").alias("lon"),
     ]
-    return raw.where(F.col(time_col).isNotNull()).select(*cols)
+    return raw.where(F.col(time_col).isNotNull()).select(*cols, *extra)
+
+
+def merge_logs(arrivals: DataFrame, archive: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """The merged readings straight from the arrival log and the archive's parsed lines.
+
+    The same rows as ``merge_hourly`` gives for the two deduplicated tables,
+    in one pass: per station and instant a live row comes before a simulated
+    one, and the first arrival before later ones. Readings without a station
+    never conflict; they all stay, and are spread over tasks by their number.
+    """
+    def numbered(raw: DataFrame, source: str, number: str) -> DataFrame:
+        return stage(raw, "fecha_carg", True, F.lit(source).alias("source"), F.col(number).cast("bigint").alias("_number"))
+
+    both = numbered(arrivals, "real", "id").unionByName(numbered(archive, "simulated", "line_no"))
+    lone = F.when(F.col("station_id").isNull(), F.col("_number"))
+    first = F.row_number().over(Window.partitionBy(*READING_KEY, lone).orderBy(F.col("source") != "real", "_number"))
+    kept = both.withColumn("_rn", first).where("_rn = 1 OR station_id IS NULL")
+    return kept.withColumn("city", F.lit(city)).select(*MERGED_COLUMNS)
 
 
 def merge_hourly(live_raw: DataFrame, simulated_raw: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """Union of staged live and simulated readings; the live row wins whole per key.
 
     Both inputs are already unique per key, so the simulated side only needs
-    an anti-join against the live keys: the live rows themselves are never
-    shuffled for the merge, only their two key columns.
+    an anti-join against the live keys. ``merge_logs`` merges tables that
+    aren't.
     """
     live = stage(live_raw).withColumn("source", F.lit("real"))
     simulated = stage(simulated_raw).withColumn("source", F.lit("simulated"))
@@ -66,10 +85,9 @@ def merge_hourly(live_raw: DataFrame, simulated_raw: DataFrame, city: str = DEFA
     return live.unionByName(sim_only).withColumn("city", F.lit(city)).select(*MERGED_COLUMNS)
 
 
-def reading_detail(live_raw: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    """Every live reading with its time parts and PM2.5 and NO2 classes."""
-    live = stage(live_raw)
-    t = F.col("measured_at")
+def reading_detail(live: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """Every staged live reading with its time parts and PM2.5 and NO2 classes."""
+    t =F.col("measured_at")
     return live.select(
         t.alias("measured_at"),
         F.date_trunc("hour", t).alias("hour"),

@@ -27,13 +27,14 @@ RING_DEFAULT_RADIUS_M = 1000
 EARTH_RADIUS_M = 6378137.0
 
 
-def _since(as_of, period: str) -> Column:
+def period_start(as_of, period: str) -> Column:
+    """The instant at which one of the chart's ``PERIODS`` begins."""
     return ts_lit(as_of) - F.expr(f"INTERVAL {PERIODS[period]}")
 
 
 def hourly_series(hourly: DataFrame, as_of, period: str = "24 hours", station_id=None, zone: str = DEFAULT_ZONE):
     """Hourly means since ``as_of − period``, with the hour in local wall-clock time."""
-    kept = hourly.where(F.col("hour") >= _since(as_of, period))
+    kept = hourly.where(F.col("hour") >= period_start(as_of, period))
     if station_id is not None:
         kept = kept.where(F.col("station_id") == F.lit(station_id))
     return kept.select(
@@ -107,15 +108,16 @@ def coverage_rings(stations: DataFrame, radius_m: float = RING_DEFAULT_RADIUS_M,
 
 def station_list(hourly: DataFrame) -> DataFrame:
     """Distinct (id, name) pairs with a name, by name."""
-    return hourly.where(F.col("station_name").isNotNull()).select("station_id", "station_name").distinct()
+    named = hourly.where(F.col("station_name").isNotNull()).select("station_id", "station_name").distinct()
+    return named.orderBy("station_name", "station_id")
 
 
 def station_coordinates(live_raw: DataFrame) -> DataFrame:
-    """Distinct name, address and point of raw live readings that have a point."""
+    """Distinct name, address and point of raw live readings that have a point, by name."""
     return (
         live_raw.where(F.col("geo_point_2d").isNotNull())
         .select("nombre", "direccion", F.col("geo_point_2d.lon").alias("lon"), F.col("geo_point_2d.lat").alias("lat"))
-        .distinct()
+        .distinct().orderBy("nombre", "direccion", "lon", "lat")
     )
 
 

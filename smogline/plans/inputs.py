@@ -88,7 +88,7 @@ class Sources:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return rd.merge_hourly(self.live_raw, self.simulated_raw, self.city)
+        return rd.merge_logs(self.live_arrivals, archive.parse_archive(self.table(tables.SIMULATED)), self.city)
 
     @cached_property
     def hourly(self) -> DataFrame:

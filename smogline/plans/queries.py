@@ -131,7 +131,7 @@ def approx_hourly_limits(spark: SparkSession, root: str, city: str = DEFAULT_CIT
 
 
 def reading_detail(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return rd.reading_detail(Sources(spark, root, city).live_raw, city)
+    return rd.reading_detail(Sources(spark, root, city).live, city)
 
 
 def current_alerts(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -161,7 +161,8 @@ def alert_items(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_alerts(spark: SparkSession, root: str) -> DataFrame:
     s = Sources(spark, root)
-    return al.pending_alerts(s.alerts, s.ledger).drop("city")
+    newest_first = [F.col("alert_at").desc(), "station_id", "limit_name"]
+    return al.pending_alerts(s.alerts, s.ledger).drop("city").orderBy(*newest_first)
 
 
 def pending_alert_items(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +221,9 @@ def network_summary(spark: SparkSession, root: str, since=None) -> DataFrame:
 def hourly_series(spark: SparkSession, root: str, as_of=None, period: str = "30 days", station_id=None,
                   zone: str = DEFAULT_ZONE) -> DataFrame:
     s = Sources(spark, root, as_of=as_of)
-    return rp.hourly_series(s.hourly, s.as_of, period, station_id, zone)
+    # Readings before the period can't be in its hours; this filter reaches the scan, one on the hour doesn't.
+    recent = s.merged.where(F.col("measured_at") >= rp.period_start(s.as_of, period))
+    return rp.hourly_series(ru.hourly_rollup(recent), s.as_of, period, station_id, zone)
 
 
 def daily_series(spark: SparkSession, root: str, as_of=None, days: int = 7, metric: str = "avg_no2",
@@ -348,8 +351,10 @@ def duplicate_limit_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str, as_of=None, warn_hours: float = 2, error_hours: float = 6):
-    s = Sources(spark, root, as_of=as_of)
-    return qa.check_freshness(s.live_arrivals, s.as_of, dt.timedelta(hours=warn_hours), dt.timedelta(hours=error_hours))
+    """How stale the raw live table is at ``as_of``, by default now."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    live = Sources(spark, root).live_arrivals
+    return qa.check_freshness(live, as_of, dt.timedelta(hours=warn_hours), dt.timedelta(hours=error_hours))
 
 
 def reconcile_layers(spark: SparkSession, root: str, city: str = DEFAULT_CITY, as_of=None) -> DataFrame:
@@ -382,7 +387,7 @@ def mart_frames(s: Sources) -> dict[str, DataFrame]:
         "weekly_mart": ru.weekly_rollup(s.merged),
         "station_dimension": s.dimension,
         "hourly_limits": s.limits,
-        "reading_detail": rd.reading_detail(s.live_raw, s.city),
+        "reading_detail": rd.reading_detail(s.live, s.city),
         "current_alerts": s.alerts,
         "station_ranking": ru.pollution_ranking(ru.station_stats(s.live, s.as_of)),
     }

@@ -29,13 +29,14 @@ TABLES = (
 def rebuild_marts(spark: SparkSession, raw_root: str, out_root: str, city: str = DEFAULT_CITY, as_of=None) -> DataFrame:
     """Rebuild all nine tables under ``out_root``; return each table's name and row count."""
     prepare(spark)
-    s = Sources(spark, raw_root, city, as_of).pin("live_raw")
+    s = Sources(spark, raw_root, city, as_of)
     store = VersionedTables(spark, out_root)
     run = store.new_run_id()
     counts: dict[str, int] = {}
 
     counts["merged_hourly_readings"] = store.write(run, "merged_hourly_readings", s.merged)
     merged = spark.read.parquet(store.path(run, "merged_hourly_readings"))
+    live = merged.where("source = 'real'")
 
     counts["hourly_mart"] = store.write(run, "hourly_mart", ru.hourly_rollup(merged))
     counts["daily_mart"] = store.write(run, "daily_mart", ru.merge_daily(ru.daily_rollup(merged), s.history, city))
@@ -43,11 +44,9 @@ def rebuild_marts(spark: SparkSession, raw_root: str, out_root: str, city: str =
     counts["station_dimension"] = store.write(run, "station_dimension", ru.station_dimension(merged))
     counts["hourly_limits"] = store.write(run, "hourly_limits", ru.hourly_limits(merged))
     limits = spark.read.parquet(store.path(run, "hourly_limits"))
-    counts["reading_detail"] = store.write(run, "reading_detail", rd.reading_detail(s.live_raw, city))
-    counts["current_alerts"] = store.write(run, "current_alerts", al.exceedances(s.live, limits))
-    counts["station_ranking"] = store.write(
-        run, "station_ranking", ru.pollution_ranking(ru.station_stats(s.live, s.as_of))
-    )
+    counts["reading_detail"] = store.write(run, "reading_detail", rd.reading_detail(live, city))
+    counts["current_alerts"] = store.write(run, "current_alerts", al.exceedances(live, limits))
+    counts["station_ranking"] = store.write(run, "station_ranking", ru.pollution_ranking(ru.station_stats(live, s.as_of)))
     store.commit(run)
     rows = [(name, counts[name]) for name in TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")

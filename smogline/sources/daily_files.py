@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.functions.timeparts import utc_midnight
-from smogline.operators.joins import join_small
 
 # Header rules, tested in order on the lower-cased header; the first match wins.
 # Each entry is (target, substrings any of which must occur, substrings that must not occur).
@@ -111,12 +110,11 @@ def parse_daily_files(files: DataFrame) -> DataFrame:
 def load_daily_history(files: DataFrame, stations: DataFrame) -> DataFrame:
     """Raw daily table: lines of files that name a known station and map each target once.
 
-    The station catalogue is broadcast after a size check and adds its seven
-    descriptive fields.
+    The station catalogue adds its seven descriptive fields.
     """
     lines = parse_daily_files(files).where(~F.col("conflict")).drop("conflict")
     catalogue = stations.select("objectid", *STATION_FIELDS)
-    return join_small(lines, catalogue, ["objectid"]).select(*HISTORY_COLUMNS)
+    return lines.join(catalogue, "objectid").select(*HISTORY_COLUMNS)
 
 
 def header_audit(files: DataFrame, stations: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -131,7 +129,7 @@ def header_audit(files: DataFrame, stations: DataFrame, loaded: DataFrame | None
     history = load_daily_history(files, stations) if loaded is None else loaded
     loaded = history.groupBy("file_name").agg(F.count("*").alias("loaded"))
     known = stations.select("objectid", F.lit(True).alias("_known"))
-    base = join_small(layout, known, ["objectid"], "left")
+    base = layout.join(known, "objectid", "left")
     joined = base.join(loaded, "file_name", "left")
     loaded_n = F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint")
     status = (

@@ -25,6 +25,8 @@ FIELDS = REQUIRED + OPTIONAL_TEXT + MEASURES
 
 # Longest text accepted per field (the raw table's column widths).
 MAX_LENGTH = {"nombre": 255, "fiwareid": 255, "tipozona": 100, "tipoemisio": 100, "calidad_am": 100}
+# Text that counts as a number: decimal digits, with a fraction or an exponent, and blanks around them.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 TEXT_FIELDS = ("fiwareid", "nombre", "direccion", "tipozona", "tipoemisio", "calidad_am", *OPTIONAL_TEXT)
 
 INGESTED_COLUMNS = (
@@ -56,7 +58,7 @@ def feed_records(responses: DataFrame) -> DataFrame:
 
     A body that is not JSON, has no ``results`` array or an empty one gives no rows.
     """
-    parsed = responses.select(
+    parsed = responses.where(body_has_results(F.col("body"))).select(
         "response_id", "fetched_at", F.from_json("body", "results array<string>").alias("_j")
     )
     return parsed.select(
@@ -65,10 +67,15 @@ def feed_records(responses: DataFrame) -> DataFrame:
 
 
 def body_has_results(body: Column) -> Column:
-    """Whether a body is a JSON object with a ``results`` array."""
-    v = F.try_parse_json(body)
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.results", "variant"))
-    return F.coalesce(kind.startswith("ARRAY"), F.lit(False))
+    """Whether the whole body is one JSON object with a ``results`` array and no repeated keys.
+
+    A parser stops after the first value and ignores what follows it. So the
+    body is put into an array and into an object: text after the value could
+    close one of them and still parse, but not both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return in_object.isNotNull() & F.try_variant_get(in_array, "$[0].results", "array<variant>").isNotNull()
 
 
 def _kind(v: Column, name: str) -> Column:
@@ -115,8 +122,8 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
     oid_ok = (
         (oid_kind == F.lit("BIGINT"))
         | (oid_kind.rlike(r"^DECIMAL\(\d+,0\)$"))
-        | ((oid_kind == F.lit("STRING")) & oid_text.rlike(r"^\d{1,18}$"))
-    )
+        | ((oid_kind == F.lit("STRING")) & oid_text.rlike(r"^\d+$"))
+    ) & oid_text.try_cast("bigint").isNotNull()
     checks.append((_present(oid_kind) & ~oid_ok, "objectid not an integer"))
     for name in TEXT_FIELDS:
         kind = _kind(v, name)
@@ -135,7 +142,7 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
     for name in MEASURES:
         kind = _kind(v, name)
         text = F.try_variant_get(v, f"$.{name}", "string")
-        numeric_text = (kind == F.lit("STRING")) & F.trim(text).try_cast("double").isNotNull()
+        numeric_text = (kind == F.lit("STRING")) & text.rlike(NUMBER)
         checks.append((_present(kind) & ~(_is_number(kind) | numeric_text), f"{name} not a number"))
     found = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
     return F.when(~is_object, F.array(F.lit("record not an object"))).otherwise(found)

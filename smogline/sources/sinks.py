@@ -87,16 +87,17 @@ def append_new(
     the days the batch touches instead of the whole stored history. The
     distinct days of one batch are the only values brought to the driver.
     """
-    batch = first_per_key(batch, key, order)
     batch_id = str(batch_id) if batch_id is not None else VersionedTables.new_run_id()
     partitions = ["batch_id"]
     if day_of is not None:
+        # Repeated keys share their day, so the days are those of the batch before it is deduplicated.
         batch = batch.withColumn("part_day", day_of)
+        days = [r[0] for r in batch.select("part_day").where("part_day IS NOT NULL").distinct().collect()]
         partitions = ["part_day", "batch_id"]
+    batch = first_per_key(batch, key, order)
     store_schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.StringType())])
     existing = read_or_empty(spark, target, store_schema).where(F.col("batch_id") != F.lit(batch_id))
     if day_of is not None:
-        days = [r[0] for r in batch.select("part_day").where("part_day IS NOT NULL").distinct().collect()]
         existing = existing.where(F.col("part_day").isin(days))
     new = unseen(batch, existing.drop("batch_id"), key).withColumn("batch_id", F.lit(batch_id))
     if day_of is not None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from rows import live_df, live_row, ts
+from smogline.functions.timeparts import parse_iso_instant
 from smogline.plans import jobs
 from smogline.sources import archive, daily_files, feed, sinks
 from smogline.sources.tables import FEED_SCHEMA
@@ -23,7 +25,7 @@ GOOD = {
 
 def _responses(spark, bodies):
     return spark.createDataFrame(
-        [(i + 1, ts(f"2024-01-15T{10 + i:02d}:05:00"), b) for i, b in enumerate(bodies)], FEED_SCHEMA
+        [(i + 1, ts("2024-01-15T10:05:00") + dt.timedelta(hours=i), b) for i, b in enumerate(bodies)], FEED_SCHEMA
     )
 
 
@@ -52,6 +54,14 @@ def test_field_types_are_checked_on_the_json_value(spark):
         "bad instant": (dict(GOOD, fecha_carg="ayer"), False),
         "day-first instant": (dict(GOOD, fecha_carg="15/01/2024 10:00"), False),
         "zulu instant": (dict(GOOD, fecha_carg="2024-01-15T10:00:00Z"), True),
+        "no seconds": (dict(GOOD, fecha_carg="2024-01-15T10:00Z"), True),
+        "offset without colon": (dict(GOOD, fecha_carg="2024-01-15T10:00:00+0000"), True),
+        "fine fraction": (dict(GOOD, fecha_carg="2024-01-15T10:00:00.1234567Z"), True),
+        "impossible date": (dict(GOOD, fecha_carg="2025-02-30T10:00:00Z"), False),
+        "19-digit id": (dict(GOOD, objectid="1234567890123456789"), True),
+        "id beyond 64 bits": (dict(GOOD, objectid="12345678901234567890"), False),
+        "measure with a type suffix": (dict(GOOD, no2="1d"), False),
+        "measure not a number": (dict(GOOD, no2="NaN"), False),
         "null zone": (dict(GOOD, tipozona=None), False),
         "missing point": ({k: v for k, v in GOOD.items() if k != "geo_point_2d"}, False),
         "long name": (dict(GOOD, nombre="x" * 256), False),
@@ -76,6 +86,22 @@ def test_bodies_without_results_give_no_records_and_one_rejection(spark):
     assert summary == {1: "unparseable", 2: "empty", 3: "unparseable", 4: "accepted"}
 
 
+def test_no_body_is_both_rejected_and_inserted(spark):
+    # Made-up corrupted bodies: text after the JSON value, brackets after it, and a repeated key.
+    good = _body(GOOD)
+    bodies = [good + " <html>", good + "]", good + "}", good + good, good[:-1] + ', "results": []}', good + " \n"]
+    responses = _responses(spark, bodies)
+    valid, rejected = feed.validate_records(responses, reject="batch")
+    assert [r.response_id for r in valid.collect()] == [6]
+    assert sorted(r.response_id for r in rejected.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_instants_in_all_spellings(spark):
+    texts = ["2024-01-15T10:00Z", "2024-01-15 11:00:00+01", "2024-01-15T15:30:00+0530", "2024-01-15T10:00:00.1234567Z", "2024-01-15T10:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_instant(F.col("t")).cast("double").alias("s"))
+    assert [r.s for r in rows.collect()] == [1705312800.0, 1705312800.0, 1705312800.0, 1705312800.123456, None]
+
+
 def test_feed_ingest_first_arrival_wins_and_replay_inserts_nothing(spark, scratch):
     corrected = dict(GOOD, no2=99.0)
     responses = _responses(spark, [_body(GOOD), _body(corrected, dict(GOOD, objectid="13"))])

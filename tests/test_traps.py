@@ -150,7 +150,7 @@ def test_pending_ignores_pollutant_unless_asked(spark):
 
 def test_sunday_is_day_zero_and_classes(spark):
     rows = [live_row(i + 1, 1, f"2024-01-07T{10 + i:02d}:00:00", pm25=v) for i, v in enumerate([5.0, 5.01, 35.0, 35.01, None])]
-    detail = rd.reading_detail(live_df(spark, rows)).orderBy("measured_at").collect()
+    detail = rd.reading_detail(rd.stage(live_df(spark, rows))).orderBy("measured_at").collect()
     assert {d.dow for d in detail} == {0}
     assert [d.pm25_class for d in detail] == ["Excelente", "Buena", "Muy Pobre", "Peligrosa", "Sin Datos"]
 
@@ -162,6 +162,18 @@ def test_live_row_wins_whole_over_simulated(spark):
     assert len(merged) == 1 and merged[0].no2 is None and merged[0].source == "real"
 
 
+def test_one_pass_merge_keeps_readings_without_station(spark):
+    rows = [live_row(2, 1, "2024-01-15T10:00:00", no2=99.0), live_row(1, 1, "2024-01-15T10:00:00", no2=10.0),
+            *[live_row(3, None, "2024-01-15T10:00:00", no2=1.0)] * 2]
+    sim = simulated_df(spark, [(i, 1, t, "A", {"no2": 30.0 + i}) for i, t in (
+        (1, "2024-01-15T10:00:00Z"), (3, "2024-01-15T11:00:00Z"), (2, "2024-01-15T11:00:00Z"))])
+    arrivals = live_df(spark, rows)
+    merged = rd.merge_logs(arrivals, archive.parse_archive(sim))
+    assert sorted((r.source, r.no2) for r in merged.collect()) == [("real", 1.0), ("real", 1.0), ("real", 10.0), ("simulated", 32.0)]
+    separate = rd.merge_hourly(rd.first_arrivals(arrivals), archive.load_simulated_archive(sim))
+    assert merged.exceptAll(separate).isEmpty() and separate.exceptAll(merged).isEmpty()
+
+
 def test_archive_instants_parse_strictly(spark):
     texts = ["2025-01-01 00:00:00+00:00", "2025-01-01T00:00:00Z", "2025-02-30 10:00:00+00:00", "N/A",
              "31/12/2025 10:00", "", "2025-13-01 00:00:00"]
