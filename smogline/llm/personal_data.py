@@ -28,13 +28,14 @@ Span = tuple[str, int, int]
 KINDS = ("email", "ip", "card", "phone", "secret")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: No address begins inside a number whose start doesn't begin one; the same holds for words in RUN. So long ones are read once.
+IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Keys whose format their issuers publish: cloud access keys, code-hosting and payment tokens.
 KEY = re.compile(r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|[sr]k_live_[0-9A-Za-z]{24,})\b")
 #: Words with a digit or an at sign, and the word before them; only there can a span be.
-RUN = re.compile(r"[^\s0-9@]*[0-9@]\S*(?:[ ][^\s0-9@]*[0-9@]\S*)*")
+RUN = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?:[ ][^\s0-9@]*[0-9@]\S*)*")
 WORD = re.compile(r"\S+")
 LONGEST = 5
 #: Documents with such words that the field learns from at most, chosen by a hash of their text, and its passes over them.
