@@ -67,6 +67,28 @@ def series_summary(series: DataFrame) -> DataFrame:
     )
 
 
+def daily_series_summary(daily: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Mean and maximum of each daily series per station; a renamed station is one series."""
+    recent = daily.where(F.col("station_id").isNotNull() & (
+        utc_midnight(F.col("day")) >= ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")))
+    longform = recent.select("station_id", F.inline(F.array(
+        *[F.struct(F.lit(p).alias("pollutant"), F.col(f"avg_{p}").alias("v")) for p in ("no2", "pm10", "pm25")])))
+    return longform.groupBy("station_id", "pollutant").agg(
+        F.avg("v").alias("mean"), F.max("v").alias("max"), F.count("*").alias("points"))
+
+
+def exceedance_hours(merged: DataFrame) -> DataFrame:
+    """Per station and UTC month, the hours with readings and those whose mean is above each fixed limit.
+
+    A count is null if no hour of the month has a mean of that pollutant.
+    """
+    hourly = merged.where(F.col("station_id").isNotNull()).groupBy(
+        "station_id", F.date_trunc("hour", "measured_at").alias("hour")).agg(*[r2(F.avg(p)).alias(p) for p in FIXED_LIMITS])
+    return hourly.groupBy("station_id", F.trunc("hour", "month").alias("month")).agg(
+        F.count("*").alias("hours"),
+        *[F.sum((F.col(p) > limit).cast("bigint")).alias(f"over_{p}") for p, limit in FIXED_LIMITS.items()])
+
+
 def missing_pollutants(live_raw: DataFrame, n: int = 20) -> DataFrame:
     """Newest raw readings lacking NO2, PM10 or PM2.5, listing which (each label ends in a space)."""
     lacking = live_raw.where(F.col("no2").isNull() | F.col("pm10").isNull() | F.col("pm25").isNull())
@@ -272,6 +294,11 @@ def latest_raw_readings(live_raw: DataFrame) -> DataFrame:
     )
 
 
+def recent_raw_readings(live_raw: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` newest raw readings of all stations, ties by larger id."""
+    return live_raw.orderBy(F.col("fecha_carg").desc(), F.col("id").desc()).limit(n)
+
+
 def approx_daily_station_counts(live: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per UTC day, the exact reading count and a mergeable-sketch estimate of distinct stations.
 

@@ -236,6 +236,15 @@ def series_summary(spark: SparkSession, root: str, as_of=None, period: str = "30
     return rp.series_summary(hourly_series(spark, root, as_of, period, station_id))
 
 
+def daily_series_summary(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
+    s = Sources(spark, root, as_of=as_of)
+    return rp.daily_series_summary(s.daily, s.as_of, days)
+
+
+def exceedance_hours(spark: SparkSession, root: str) -> DataFrame:
+    return rp.exceedance_hours(Sources(spark, root).merged)
+
+
 def missing_pollutants(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return rp.missing_pollutants(Sources(spark, root).live_raw, n)
 
@@ -283,6 +292,11 @@ def latest_raw_readings(spark: SparkSession, root: str) -> DataFrame:
     return rp.latest_raw_readings(Sources(spark, root).live_raw)
 
 
+def recent_raw_readings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    shown = ["id", "objectid", "nombre", "direccion", "no2", "pm10", "pm25", "o3", "co", "so2", "calidad_am", "fecha_carg", "ingested_at"]
+    return rp.recent_raw_readings(Sources(spark, root).live_raw.select(*shown), n)
+
+
 def station_list(spark: SparkSession, root: str) -> DataFrame:
     return rp.station_list(Sources(spark, root).hourly)
 
