@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,28 @@ from smogline.plans.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Characters of text that are encoded at a time, and words that a worker remembers.
 CHUNK_CHARS, MOST_WORDS = 2_000_000, 600_000
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Parts of a text that no piece reaches across: spaces, then characters that meet within pieces, or any other one."""
+    kinds: list[set[str]] = []
+    for chars in {frozenset(p.lstrip(SPACE)) for p in pieces if len(p.lstrip(SPACE)) > 1}:
+        meet = [k for k in kinds if k & chars]
+        kinds = [k for k in kinds if not k & chars] + [chars.union(*meet)]
+    runs = "".join(f"[{re.escape(''.join(sorted(k)))}]+|" for k in sorted(kinds, key=len, reverse=True))
+    return re.compile(f"{SPACE}*(?:{runs}.)", re.DOTALL)
+
+
 class Pieces:
     """The pieces of one model, and the words encoded so far."""
 
@@ -45,33 +62,56 @@ class Pieces:
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.text = {i: model.id_to_piece(i) for i in plain}
         self.rank = {self.text[i]: -model.get_score(i) for i in plain}
+        self.history: dict[int, list[tuple[str, str, float]]] = {}
         # A piece that merging its own characters doesn't give is never used.
-        own = sorted((t, i) for i, t in self.text.items() if len(t) == 1 or self.merged(t) == [t])
+        own = sorted((t, i) for i, t in self.text.items() if self.steps(i)[-1][0] == t)
         self.sorted, self.ids = np.array([t for t, _ in own]), np.array([i for _, i in own])
         self.lengths = np.array([len(t) for t, _ in own])
         self.decoded = {i: t.encode() for i, t in self.text.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-        self.words: dict[str, list[int]] = {}
+        self.word = word_pattern(self.text.values())
         self.apart: dict[int, bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == np.inf:
-                break
-            i = ranks.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without words. ``known`` has the ids of all words in a row, and ``ends`` where each word's end."""
+        self.words, self.known, self.ends = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def steps(self, piece: int) -> list[tuple[str, str, float]]:
+        """First part, last part and rank of the next merge, as the piece is merged from its characters."""
+        if piece not in self.history:
+            parts, found = list(self.text[piece]), []
+            while len(parts) > 1:
+                ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+                best = min(ranks)
+                found.append((parts[0], parts[-1], best))
+                i = ranks.index(best)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            self.history[piece] = [*found, (parts[0], parts[-1], np.inf)]
+        return self.history[piece]
+
+    def stays_apart(self, left: int, right: int) -> bool:
+        """Whether merging the joined text of two pieces gives the two again: no merge across them is ever the next one."""
+        before, after, i, j = self.steps(left), self.steps(right), 0, 0
+        while True:
+            (_, a, next_left), (b, _, next_right) = before[i], after[j]
+            across = self.rank.get(a + b, np.inf)
+            if across < next_left and across <= next_right:
+                return False
+            if next_left == next_right == np.inf:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
 
     def stay_apart(self, pairs: np.ndarray) -> np.ndarray:
-        """For each pair of pieces, as one number, whether merging their joined text gives the two again."""
+        """``stays_apart`` for pairs of pieces, each written as one number."""
         distinct, which = np.unique(pairs, return_inverse=True)
-        for pair in distinct.tolist():
+        distinct = distinct.tolist()
+        for pair in distinct:
             if pair not in self.apart:
-                a, b = self.text[pair >> 32], self.text[pair & 0xFFFFFFFF]
-                self.apart[pair] = self.merged(a + b) == [a, b]
-        return np.fromiter(map(self.apart.__getitem__, distinct.tolist()), bool, len(distinct))[which]
+                self.apart[pair] = self.stays_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return np.fromiter(map(self.apart.__getitem__, distinct), bool, len(distinct))[which]
 
     def edges(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and id of every piece's occurrences, by a sorted index of all suffixes."""
@@ -86,8 +126,8 @@ class Pieces:
         counts = high - low
         return order[spread(low, counts)], np.repeat(self.lengths, counts), np.repeat(self.ids, counts)
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words and remember them."""
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's end."""
         chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
         lengths = np.array([len(w) for w in words])
         first = np.cumsum(lengths + 1) - lengths - 1
@@ -120,25 +160,30 @@ class Pieces:
             going = at > begin
             at, begin = at[going], begin[going]
         places = np.flatnonzero(ends)
-        found = last[places].tolist()
-        cut = np.searchsorted(places, first + lengths, "right").tolist()
-        a = 0
-        for word, b in zip(words, cut):
-            ids = found[a:b]
-            if -1 in ids:
-                signs = [chars[i] for i in back[places[a:b]]]
-                ids = list(chain.from_iterable(
-                    [i] if i >= 0 else [self.bytes[x] for x in chr(c).encode("utf-8", "replace")] for i, c in zip(ids, signs)))
-            self.words[word], a = ids, b
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        found = last[places]
+        other = found < 0
+        coded = [[self.bytes[x] for x in chr(c).encode("utf-8", "replace")] for c in chars[back[places[other]]].tolist()]
+        sizes = np.ones(len(found), np.int64)
+        sizes[other] = [len(x) for x in coded]
+        ids = np.repeat(found, sizes)
+        ids[ids < 0] = list(chain.from_iterable(coded))
+        return ids.astype(np.int32), np.cumsum(sizes)[np.searchsorted(places, first + lengths)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and the last one's end."""
         if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        new = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.words]
-        if new:
-            self.learn(new)
-        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, ws)), np.int32) for ws in split]
+            self.forget()
+        split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        before = len(self.words)
+        words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64)
+        if len(self.words) > before:
+            ids, ends = self.merge_all(list(islice(self.words, before, None)))
+            self.ends = np.append(self.ends, ends + len(self.known))
+            self.known = np.append(self.known, ids)
+        starts = self.ends[words]
+        counts = self.ends[words + 1] - starts
+        total = np.append(0, np.cumsum(counts))
+        return self.known[spread(starts, counts)], total[np.cumsum([0, *map(len, split)])]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.decoded.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -176,11 +221,10 @@ def encode_texts(docs: DataFrame, folder: str | None = None, file: str = MODEL,
         pieces = pieces_of(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
         for batch in batches:
             for first, texts in slices(batch["text"].to_pylist()):
-                ids = pieces.encode(texts)
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                ids, ends = pieces.encode(texts)
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(first, len(texts)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                    pa.array(np.diff(ends)), pa.array(map(pieces.decode, ids), pa.string()),
+                    batch["doc_id"].slice(first, len(texts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                    pa.array(np.diff(ends), pa.int32()), pa.array(map(pieces.decode, np.split(ids, ends[1:-1])), pa.string()),
                 ], ["doc_id", "pieces", "n_pieces", "decoded"])
 
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
