@@ -28,8 +28,8 @@ from smogline.plans.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Characters of text that are encoded at a time, and words that a worker remembers.
-CHUNK_CHARS, MOST_WORDS = 2_000_000, 600_000
+#: Characters of text that are encoded at a time, and words and pairs of pieces that a worker remembers.
+CHUNK_CHARS, MOST_WORDS, MOST_PAIRS = 1_000_000, 150_000, 500_000
 
 
 class Numbers(dict):
@@ -173,6 +173,8 @@ class Pieces:
         """The ids of all texts in a row, and where each text's begin and the last one's end."""
         if len(self.words) > MOST_WORDS:
             self.forget()
+        if len(self.apart) > MOST_PAIRS:
+            self.apart.clear()
         split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         before = len(self.words)
         words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64)
