@@ -25,6 +25,7 @@ from smogline.operators import quality as qa
 from smogline.operators import readings as rd
 from smogline.operators import reports as rp
 from smogline.operators import rollups as ru
+from smogline.operators import trends
 from smogline.plans import jobs
 from smogline.plans.inputs import Sources
 from smogline.plans.session import job_folder
@@ -245,6 +246,20 @@ def exceedance_hours(spark: SparkSession, root: str) -> DataFrame:
     return rp.exceedance_hours(Sources(spark, root).merged)
 
 
+def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_trends(Sources(spark, root).daily)
+
+
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return trends.pollution_episodes(Sources(spark, root).merged)
+
+
+def reading_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reporting hours with a reading, up to the latest reading of any station."""
+    s = Sources(spark, root)
+    return trends.reading_coverage(s.live_arrivals, s.as_of or dt.datetime.now(dt.timezone.utc))
+
+
 def missing_pollutants(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return rp.missing_pollutants(Sources(spark, root).live_raw, n)
 
