@@ -11,8 +11,9 @@ a long text costs little more than a look at each element.
 
 Signatures are joined by bands. Members of a band's bucket are compared with
 the bucket's most central member and, where that leaves different groups, with
-one drawn by chance, but not all with each other. Every comparison is of the
-whole sets.
+one drawn by chance. Where different groups are left even then, every two
+members of different groups are compared. Every comparison is of the whole
+sets, but for pairs that a bound on their common elements rules out.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from smogline.plans.session import ship_package, stored
 SIMILARITY = 0.8
 #: 32 bands of 4 coordinates find a pair of similarity 0.8 but for one in ten million.
 BANDS, ROWS = 32, 4
+#: Bits of a set's parities, in words of 64, from which the bound on common elements is worked out.
+PARITY_WORDS = 32
 
 
 def dart_minhash(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -113,14 +116,55 @@ def similar(pairs: DataFrame, shingles: DataFrame, at_least: float) -> DataFrame
         common >= at_least * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
 
 
+def parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``row, shingles`` to ``row, size, odd``: for each bit, whether an odd number of the elements falls on it.
+
+    Elements that two sets share cancel out, so the sets differ in as many
+    elements as they differ in bits, or more.
+    """
+    bits = 64 * PARITY_WORDS
+    for whole in batches:
+        for first in range(0, whole.num_rows, 1000):
+            batch = whole.slice(first, 1000)
+            sizes = np.array([len(x) for x in batch["shingles"]], np.int64)
+            place = batch["shingles"].flatten().to_numpy().view(np.uint32).astype(np.int64) % bits
+            odd = np.bincount(np.repeat(np.arange(len(sizes)) * bits, sizes) + place, minlength=len(sizes) * bits) & 1
+            yield pa.RecordBatch.from_arrays([
+                batch["row"], pa.array(sizes.astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARITY_WORDS),
+                                         pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64))),
+            ], ["row", "size", "odd"])
+
+
+def uncompared(members: DataFrame, shingles: DataFrame, at_least: float) -> DataFrame:
+    """The distinct pairs ``a, b`` of different groups that share a bucket and may be similar, from ``bucket, row, root``.
+
+    Members of a bucket's largest group aren't paired with each other.
+    """
+    largest = members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    mixed_up = stored(members.join(largest, "bucket").select("bucket", "row", "root", (F.col("root") != F.col("largest")).alias("other")), "mixed")
+    odd = stored(shingles.join(mixed_up.select("row").distinct(), "row", "left_semi").select("row", "shingles")
+                 .mapInArrow(parities, "row bigint, size int, odd array<bigint>"), "parities")
+    sides = mixed_up.join(odd, "row")
+    a, b = sides.where("other").alias("a"), sides.alias("b")
+    differ = sum(F.bit_count(F.col("a.odd")[i].bitwiseXOR(F.col("b.odd")[i])) for i in range(PARITY_WORDS))
+    both = F.col("a.size") + F.col("b.size")
+    common = F.least("a.size", "b.size", (both - differ) / 2)
+    once = ~F.col("b.other") | (F.col("a.row") < F.col("b.row"))
+    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root")) & once
+                   & (common >= at_least * (both - common)))
+    return stored(pairs.select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b")).distinct(), "pairs")
+
+
 def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
     """``node, root`` and the links between different texts, from ``bucket, row``.
 
     First every member of a bucket is compared with the most central one, which
     settles most groups. Then those not in its group are compared with a member
-    drawn by chance, another one in each bucket. Two similar texts share about
-    thirteen buckets, and so meet each other or common neighbours, while the
-    number of comparisons stays below the number of members.
+    drawn by chance, another one in each bucket. Last, in buckets that still hold
+    different groups, all members of different groups are compared. So every two
+    texts that share a bucket are compared, or known to be in one group.
     """
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(members.join(sizes, "bucket"), "members")
@@ -136,7 +180,12 @@ def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[Da
         F.max("root").alias("high")).where("low < high").select("bucket", "drawn.row", "drawn.root").toDF("bucket", "pivot", "other")
     more = stored(similar(compared(members, drawn, "root <> other"), shingles, at_least), "similar")
     links = links.unionByName(more).distinct()
-    return (found if more.isEmpty() else components(links)), links
+    if not more.isEmpty():
+        found = components(links)
+        members = members.drop("root").join(found, members["row"] == found["node"], "left").select(
+            "bucket", "row", F.coalesce("root", "row").alias("root"))
+    rest = stored(similar(uncompared(members, shingles, at_least), shingles, at_least), "similar")
+    return (found if rest.isEmpty() else components(links.unionByName(rest))), links.unionByName(rest).distinct()
 
 
 def compared(members: DataFrame, pivots: DataFrame, where: str = "true") -> DataFrame:

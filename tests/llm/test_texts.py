@@ -107,6 +107,18 @@ def test_near_copies_equal_brute_force(spark):
     assert near_dedup.drop_near_copies(docs).count() == len(set(want.values()))
 
 
+def test_near_copies_that_meet_only_among_many_others(spark):
+    # One bucket of sets that share a long passage; only two are similar, and neither is central.
+    base = list(range(1000))
+    sets = {i: base[:860] + list(range(2000 + 140 * i, 2140 + 140 * i)) for i in range(60)}
+    sets[3], sets[7] = base[:900] + list(range(50_000, 50_100)), base[:900] + list(range(60_000, 60_100))
+    shingles = spark.createDataFrame(list(sets.items()), "row long, shingles array<int>")
+    members = spark.createDataFrame([(7, i) for i in sets], "bucket long, row long")
+    found, links = near_dedup.groups(members, shingles, 0.8)
+    assert {(r.a, r.b) for r in links.collect()} == {(3, 7)}
+    assert {r.node: r.root for r in found.collect()} == {7: 3}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(30, 31)], "a long, b long")
     assert {r.node: r.root for r in components(links).collect()} == {i: 1 for i in range(2, 21)} | {31: 30}
