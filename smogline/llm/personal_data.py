@@ -6,8 +6,9 @@ to ``LONGEST`` words by features of the span and the word before it, and
 chooses the best way to cut a run of words into spans with types and words
 without.
 
-It learns from spans whose type is beyond doubt: those of the rules, and keys
-in formats that their issuers publish.
+It learns from spans whose type is beyond doubt: those of the rules, keys in
+formats that their issuers publish, and quoted values that are assigned to a
+name such as ``token`` or ``password``.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Keys whose format their issuers publish: cloud access keys, code-hosting and payment tokens.
 KEY = re.compile(r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|[sr]k_live_[0-9A-Za-z]{24,})\b")
+#: Values assigned to a name that says they are secret.
+ASSIGNED = re.compile(r"(?i)(?:token|key|secret|password|passwd)[\"']?[ ]?[=:][ ]?[\"']([^\s\"']{8,})[\"']")
+#: The name and the opening quote where no blank parts them from the value.
+NAMED = re.compile(r"[^\s=:]+[=:][\"']")
 #: Words with a digit or an at sign, and the word before them; only there can a span be.
 RUN = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?:[ ][^\s0-9@]*[0-9@]\S*)*")
 WORD = re.compile(r"\S+")
@@ -127,7 +132,8 @@ def learn(texts: list[str]) -> dict[tuple[str, str], float]:
     weights: dict[tuple[str, str], float] = defaultdict(float)
     data = []
     for text in texts:
-        sure = sorted(by_rule(text) + [("secret", *m.span()) for m in KEY.finditer(text)], key=lambda s: s[1])
+        secrets = [("secret", *m.span()) for m in KEY.finditer(text)] + [("secret", *m.span(1)) for m in ASSIGNED.finditer(text)]
+        sure = sorted(by_rule(text) + secrets, key=lambda s: s[1])
         data += [(words[:40], before, known_cut(text, start, words[:40], sure)) for start, words, before in runs(text)]
     for _ in range(PASSES):
         for words, before, cut in data:
@@ -166,6 +172,8 @@ def find(text: str, weights: dict[tuple[str, str], float]) -> tuple[list[Span],
             places.append(places[-1] + len(w) + 1)
         for kind, i, j in best_cut(words, before, weights):
             a, b = places[i], places[j] - 1
+            if kind == "secret" and (m := NAMED.match(text, a, b)):
+                a = m.end()
             while b > a and text[b - 1] in ".,;:!?\"')":
                 b -= 1
             while a < b and text[a] in "\"'(":

@@ -166,6 +166,15 @@ def test_personal_data_rules_and_field():
     assert personal_data.find("", weights) == ([], [])
 
 
+def test_secrets_are_learned_from_assignments():
+    # Made-up tokens, none in a format that an issuer publishes.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    weights = personal_data.learn([f'some words 12 then token = "{token(i)}" and 7{i} more' for i in range(60)])
+    for text in (f'x token = "{token(99)}" y', f'x token="{token(99)}" y'):
+        start = text.index(token(99))
+        assert ("secret", start, start + 40) in personal_data.find(text, weights)[1]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.A.org/x/?utm_source=f", 0, 200, {"ETag": "1", "Content-Type": "t"}, "old"),
             (2, "https://a.org:443/x#top", 10, 200, {"ETag": "2", "Age": "1"}, "new"),
