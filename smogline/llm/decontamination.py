@@ -1,7 +1,9 @@
 """Benchmark questions in documents, re-parameterised ones included.
 
 Numbers, names and units are replaced with typed placeholders, so that a
-question with other numbers or names has the same template. Runs of five
+question with other numbers or names has the same template. Names are known by
+their capital letter, so a second template keeps them as words, for copies in
+other case. Runs of five
 template words of the benchmark are joined with those of the documents. In a
 passage that matches, every value of the question must stand for one value of
 the document throughout; otherwise the passage only has a similar form.
@@ -70,6 +72,12 @@ def template(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.where(named, NAME, found & ~np.uint64(7)), named | ((kind & np.uint64(PLACE)) > 0)
 
 
+def templates(found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The template, and the one that keeps names as words."""
+    yield template(found, ends)
+    yield found & ~np.uint64(7), (found & np.uint64(PLACE)) > 0
+
+
 def values_in(text: str, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """For each window, at these places of ``text``, a hash of the value in each slot, and 0 for other words."""
     words = text.split()
@@ -87,20 +95,23 @@ def template_windows(key: str, kind: str, wanted: np.ndarray | None = None):
         for batch in batches:
             texts = batch["text"].to_pylist()
             for first, found, ends in chunks(texts, template_codes()):
-                words, slots = template(found, ends)
-                code, text, place = windows(words, ends, WINDOW)
-                if wanted is not None:
-                    bit = (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    hit = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                    code, text, place = code[hit], text[hit], place[hit]
-                starts = np.concatenate([[0], ends])
-                place = place - starts[text]
-                held = [values_in(texts[first + t], place[text == t], slots[starts[t]:starts[t + 1]]) for t in np.unique(text)]
-                yield pa.RecordBatch.from_arrays([
-                    batch[key].take(pa.array(text + first)), pa.array(code.view(np.int64)), pa.array(place.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(code) + 1, dtype=np.int32) * WINDOW),
-                                             pa.array(np.concatenate([np.zeros(0, np.int64), *(h.ravel() for h in held)]))),
-                ], [key, "window", "place", "slots"])
+                starts, before = np.concatenate([[0], ends]), None
+                for words, slots in templates(found, ends):
+                    code, text, place = windows(words, ends, WINDOW)
+                    # Windows without names are the same in both templates.
+                    new = np.ones(len(code), bool) if before is None else code != before
+                    before = code
+                    if wanted is not None:
+                        bit = (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                        new &= (wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0
+                    code, text, place = code[new], text[new], place[new]
+                    place = place - starts[text]
+                    held = [values_in(texts[first + t], place[text == t], slots[starts[t]:starts[t + 1]]) for t in np.unique(text)]
+                    yield pa.RecordBatch.from_arrays([
+                        batch[key].take(pa.array(text + first)), pa.array(code.view(np.int64)), pa.array(place.astype(np.int32)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(code) + 1, dtype=np.int32) * WINDOW),
+                                                 pa.array(np.concatenate([np.zeros(0, np.int64), *(h.ravel() for h in held)]))),
+                    ], [key, "window", "place", "slots"])
 
     return run, SCHEMA.format(f"{key} {kind}")
 

@@ -135,6 +135,15 @@ def test_questions_with_other_values(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {3, 4, 5}
 
 
+def test_questions_in_other_case(spark):
+    names = "we know that on most days of the week Anna walks to the old market and there she meets Bob who sells"
+    question = f"{names} bread and cheese and also tea so how much must be paid for all of these things together"
+    docs = spark.createDataFrame([(1, question.lower()), (2, question.upper()), (3, question.replace("Anna", "Maria"))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    found = {r.doc_id: (r.coverage, r.same_values) for r in decontamination.find_questions(docs, items).collect()}
+    assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False)}
+
+
 def test_quality_on_held_out_documents(labelled):
     docs, labels = labelled
     rows = quality.score_quality(docs, labels).where("held_out").join(labels, "doc_id").collect()
