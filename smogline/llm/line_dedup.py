@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogline.llm.near_dedup import near_copies
 from smogline.plans.session import stored
 
 #: A line on more than this part of a host's pages is boilerplate...
@@ -26,12 +27,14 @@ def line_keys(text: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host, lines``: the keys of each host's boilerplate lines, from pages with ``host`` and ``text``.
 
-    Pages with the same text count once, so that the lines of a much copied
-    page aren't taken for boilerplate. A host has at most its mean number of
+    Near duplicates count as one page, so that the lines of a much copied page
+    aren't taken for boilerplate. A host has at most its mean number of
     lines on a page, divided by ``max_ratio``, so its array doesn't grow with
     its pages.
     """
-    pages = pages.select("host", F.xxhash64("text").alias("page"), F.array_distinct(line_keys(F.col("text"))).alias("lines"))
+    pages = pages.withColumn("text_id", F.xxhash64("text"))
+    copies = stored(near_copies(pages, doc_id="text_id").select(F.col("doc_id").alias("text_id"), F.col("class_id").alias("page")).distinct(), "copies")
+    pages = pages.join(copies, "text_id").select("host", "page", F.array_distinct(line_keys(F.col("text"))).alias("lines"))
     totals = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
     lines = pages.select("host", "page", F.explode("lines").alias("line")).where("line is not null")
     found = lines.groupBy("host", "line").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)

@@ -60,6 +60,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert out[200].text is None and out[201].text == out[202].text == "menu"
 
 
+def test_lines_of_near_copies_stay(spark):
+    # Made-up pages: thirty copies of one text that differ in a word, among pages of their own.
+    rng = random.Random(8)
+    lines = [words(rng, 30) for _ in range(4)]
+    rows = [(i, "\n".join([*lines, f"{words(rng, 8)} number{i}"]), "a", "") for i in range(30)]
+    rows += [(100 + i, f"menu of the site\n{words(rng, 40)}", "a", "") for i in range(60)]
+    out = {r.doc_id: r for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(out[i].text == text for i, text, *_ in rows[:30])
+    assert all(out[100 + i].lines_dropped == 1 for i in range(60))
+
+
 def test_token_counts_equal_the_tokenizer(odd):
     from tokenizers import Tokenizer
 
