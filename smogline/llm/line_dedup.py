@@ -14,7 +14,7 @@ from smogline.llm.near_dedup import near_copies
 from smogline.plans.session import stored
 
 #: A line on more than this part of a host's pages is boilerplate...
-MAX_RATIO = 0.1
+MAX_RATIO = 0.005
 #: ...if it stands on this many pages at least, so that small hosts keep their own lines.
 MIN_PAGES = 5
 

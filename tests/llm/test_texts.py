@@ -60,6 +60,15 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert out[200].text is None and out[201].text == out[202].text == "menu"
 
 
+def test_lines_on_few_of_many_pages_go(spark):
+    # Made-up site of 300 pages with lines on 2, 3 and 5 % of them, and one on a single page in a hundred.
+    rng = random.Random(9)
+    on = {"all rights kept": 6, "read more here": 9, "sign up today": 15, "a common saying": 3}
+    rows = [(i, "\n".join([words(rng, 20), *(line for line, n in on.items() if i < n)]), "a", "") for i in range(300)]
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(out[i] == text.split("\n")[0] + "\na common saying" * (i < 3) for i, text, *_ in rows)
+
+
 def test_lines_of_near_copies_stay(spark):
     # Made-up pages: thirty copies of one text that differ in a word, among pages of their own.
     rng = random.Random(8)
