@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogline.llm import decontamination, exact_dedup, line_dedup, near_dedup, personal_data, pieces, quality, token_counts, toxicity
+from smogline.llm import (decontamination, exact_dedup, lexical_search, line_dedup, near_dedup, personal_data, pieces, quality,
+                          token_counts, token_files, toxicity)
+from smogline.plans.session import job_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and the text that they decode to."""
     return pieces.encode_texts(table(spark, folder, "documents"))
+
+
+def tokens_on_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens stand in new token files, with their number and checksum as read back."""
+    files = job_folder(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), files)
+    return token_files.read_tokens(spark, files).selectExpr(
+        "doc_id", "start", "octet_length(tokens) div 4 AS n_tokens", "crc32(tokens) AS ids_crc32")
+
+
+def documents_like_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark question best."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
