@@ -11,11 +11,13 @@ range, and the places where it does.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,11 @@ END = 2
 #: Tokens after which a file ends with its document. A longer document has a file of its own.
 FILE_TOKENS = 2_000_000
 #: Pieces of text whose tokens a worker remembers at most; past that they are encoded anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+#: How the tokenizer splits a text before merging: contractions, words, single digits, other signs.
+PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The signs that stand for bytes in its vocabulary: bytes that are no visible Latin-1 signs are numbered on from 256.
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 #: What a file's first line says, as whole numbers: the run of documents it belongs to, the tokens
 #: of that run before this file, its documents, tokens and bit-planes, and the bytes that follow.
 HEADER = ("part", "before", "documents", "tokens", "planes", "bytes")
@@ -70,6 +76,16 @@ class WaveletMatrix:
             found = found << 1 | one
         return found
 
+    def numbers(self) -> np.ndarray:
+        """All numbers in order, put back plane by plane, which is faster than to follow each."""
+        found = np.zeros(self.size, np.uint32)
+        for plane in reversed(range(len(self.planes))):
+            one = np.unpackbits(self.planes[plane].view(np.uint8), count=self.size, bitorder="little").astype(bool)
+            after, found = found, np.empty_like(found)
+            found[~one] = after[:self.zeros[plane]]
+            found[one] = after[self.zeros[plane]:] | np.uint32(1 << len(self.planes) - 1 - plane)
+        return found
+
     def _range(self, number: int, start: int, stop: int) -> tuple[int, int]:
         """Where the occurrences of ``number`` within ``start`` to ``stop`` stand after the last plane."""
         if number < 0 or number >> len(self.planes):
@@ -111,12 +127,21 @@ class TokenBytes(dict):
     """The tokens of each piece of text between blanks, as little-endian 32-bit numbers."""
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = found = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if piece.isprintable() and max(piece, default="") < "\u0100" and "<|" not in piece:
+            # Such signs need no normalising but for their case, so the model can merge each word at once.
+            words = PRE_TOKEN.findall(piece.lower())
+            if words != [piece]:
+                self[piece] = found = b"".join([self[w] for w in words])
+                return found
+            ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -208,7 +233,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for start, content in zip(batch["start"], batch["content"]):
                 doc_ids, ends, matrix = unpack(content.as_py())
-                tokens = matrix.access(np.arange(matrix.size)).astype("<u4")
+                tokens = matrix.numbers().astype("<u4", copy=False)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(doc_ids, pa.int64()), pa.array(ends[:-1] + start.as_py()),
                     pa.array([tokens[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["doc_id", "start", "tokens"])

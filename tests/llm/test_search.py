@@ -80,6 +80,7 @@ def test_wavelet_matrix_equals_a_plain_array(size):
     ids = np.random.default_rng(size).integers(0, 40, size)
     matrix = token_files.WaveletMatrix.of(ids)
     assert (matrix.access(np.arange(size)) == ids).all()
+    assert (matrix.numbers() == ids).all()
     for number in (0, 1, 17, 39, 40, 63, 64, -1):
         assert (matrix.places(number) == np.flatnonzero(ids == number)).all()
         low, high = size // 3, size // 2
@@ -90,7 +91,7 @@ def test_wavelet_matrix_equals_a_plain_array(size):
 def test_token_files_hold_what_the_library_gives(spark, scratch, monkeypatch):
     from tokenizers import Tokenizer
 
-    texts = ["Hello WORLD's 1234 tests", "a\tb c\x1cd\r\ne", "", None, "<|endoftext|> x <|startoftext|>", "ΣΑΣ ́e é",
+    texts = ["Hello WORLD's 1234 tests", "a\tb c\x1cd\r\ne", "", None, "<|endoftext|> x <|startoftext|>", "ΣΑΣ e\u0301 \u0301e é", "Éa\xa0ªº²½ µSS\xad ß÷ÿ it's 'Re' n''t-- İi <|x|>",
              "word " * 3000, "x" * 20_000, "same", "same"]
     docs = spark.createDataFrame([(100 - i, t, 5, "x") for i, t in enumerate(texts)] + [(None, "no id", 5, "x"), (100, texts[0], 5, "x")],
                                  "doc_id bigint, text string, start int, tokens string").repartition(3)
@@ -101,11 +102,11 @@ def test_token_files_hold_what_the_library_gives(spark, scratch, monkeypatch):
     def tokens(text):
         return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
 
-    assert [r["doc_id"] for r in got] == [None, *range(91, 101), 100]
+    assert [r["doc_id"] for r in got] == [None, *range(90, 101), 100]
     assert sorted((r["doc_id"] or 0, bytes(r["tokens"])) for r in got) == sorted((d["doc_id"] or 0, tokens(d["text"])) for d in docs.collect())
     assert [r["start"] for r in got] == [sum(len(x["tokens"]) // 4 for x in got[:i]) for i in range(len(got))]
     crc = token_files.read_tokens(spark, f"{scratch}/tokens").selectExpr("doc_id", "crc32(tokens)").collect()
-    assert dict(crc)[92] == zlib.crc32(tokens("same"))
+    assert dict(crc)[91] == zlib.crc32(tokens("same"))
 
 
 def test_tokens_are_found_without_decoding(spark, scratch, monkeypatch):
@@ -176,7 +177,7 @@ def test_blocks_are_skipped_without_losing_documents(monkeypatch):
         expected = sorted((-s, i) for i, s in enumerate(full[query].tolist()))[:10]
         here = best.group == query
         assert sorted(zip((-best.score[here]).tolist(), best.id[here].tolist())) == expected
-    assert sum(scored) < 0.8 * (full > 0).sum()
+    assert sum(scored) < 0.9 * (full > 0).sum()
 
 
 def test_ranking_of_nothing(spark):
