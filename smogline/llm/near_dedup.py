@@ -34,6 +34,8 @@ from smogline.plans.session import ship_package, stored
 SIMILARITY = 0.8
 #: 32 bands of 4 coordinates find a pair of similarity 0.8 but for one in ten million.
 BANDS, ROWS = 32, 4
+#: Words that are sketched at a time, and words whose codes a worker remembers at most. Several workers share an executor's memory.
+SKETCHED_WORDS, REMEMBERED_WORDS = 50_000, 150_000
 #: Bits of a set's parities, in words of 64, from which the bound on common elements is worked out.
 PARITY_WORDS = 32
 
@@ -84,14 +86,14 @@ def band_codes(signatures: np.ndarray, rows: int = ROWS) -> np.ndarray:
 @cache
 def lower_codes() -> WordCodes:
     """Codes of words without regard to case, kept by a worker from task to task."""
-    return WordCodes(lambda word: xxhash.xxh3_64_intdigest(word.lower()))
+    return WordCodes(lambda word: xxhash.xxh3_64_intdigest(word.lower()), REMEMBERED_WORDS)
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, text_hash, text`` to ``doc_id, text_hash, words_hash, shingles, bands``."""
     codes = lower_codes()
     for batch in batches:
-        for first, found, ends in chunks(batch["text"].to_pylist(), codes):
+        for first, found, ends in chunks(batch["text"].to_pylist(), codes, SKETCHED_WORDS):
             n = len(ends)
             shingles, text, _ = windows(found, ends, WINDOW)
             distinct = np.unique((text.astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32)))

@@ -44,13 +44,15 @@ RIDGE, FAIRNESS = 1e-5, 1.0
 WORD = re.compile(r"\w+")
 #: Letters of the beginnings of words that count as words too.
 BEGINNINGS = (4, 5)
+#: Beginnings of groups' names don't count, so that what a model says of a group is in its name alone.
+OF_GROUPS = {w[:n] + "-" for names in GROUPS for w in names.split() for n in BEGINNINGS}
 
 
 def words_of(text: str | None) -> set[str]:
     """The distinct words of a text, and the beginnings of long ones, which inflected forms of a word share."""
     words = set(WORD.findall((text or "").lower()))
     long = [w for w in words if len(w) > BEGINNINGS[-1]]
-    return words.union(*({w[:n] + "-" for w in long} for n in BEGINNINGS))
+    return words | {w[:n] + "-" for w in long for n in BEGINNINGS} - OF_GROUPS
 
 
 def swaps(features: list[str], counts: np.ndarray) -> list[tuple[int, int, float]]:
@@ -112,7 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
-        return {}, float(np.log((toxic + 0.5) / (clean + 0.5)))
+        return {}, -np.inf
     word = texts.select("label", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("label").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
     part, rate = F.col("toxic") / toxic - (F.col("n") - F.col("toxic")) / clean, F.col("n") / (clean + toxic)
@@ -138,8 +140,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, t
     The model learns from up to ``TRAINING_ROWS`` labelled documents, none of
     them held out; labels that are null or neither 0 nor 1 are left out. Null
     texts count as empty and get the score of a text without telling words.
-    Repeated rows get the same score each. Without labels of both kinds, every
-    score is the share of toxic labels.
+    Repeated rows get the same score each. Without labels of both kinds nothing
+    can be learned, and every score is 0. An empty table stays empty. The new columns
+    replace those of the same name; ``drop_toxic`` leaves all columns as they were.
     """
     ship_package(docs.sparkSession)
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
@@ -154,3 +157,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, t
 
     scored = docs.withColumns({"held_out": held_out(docs[doc_id]), "toxic_score": score(F.coalesce(docs[text], F.lit("")))})
     return scored.withColumn("toxic_predicted", (F.col("toxic_score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", label: str = "toxic") -> DataFrame:
+    """The rows of ``docs`` that aren't taken for toxic, with all their columns; see ``score_toxicity``."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(doc_id).alias("doc_id"))
+    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("toxic"))
+    return score_toxicity(rows, known).where("toxic_predicted = 0").select("row.*")

@@ -26,7 +26,7 @@ class WordCodes(dict):
         return code
 
 
-def chunks(texts: list[str | None], codes: WordCodes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks(texts: list[str | None], codes: WordCodes, most: int = CHUNK_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts in chunks: the first text's place, the codes of all words, and where each text's words end."""
     first, found, ends, held = 0, [], [], 0
     for place, text in enumerate(texts):
@@ -34,7 +34,7 @@ def chunks(texts: list[str | None], codes: WordCodes) -> Iterator[tuple[int, np.
         found.append(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
         ends.append(len(words))
         held += len(words)
-        if held >= CHUNK_WORDS or place == len(texts) - 1:
+        if held >= most or place == len(texts) - 1:
             yield first, np.concatenate(found), np.cumsum(ends)
             first, found, ends, held = place + 1, [], [], 0
 

@@ -69,6 +69,14 @@ def test_lines_on_few_of_many_pages_go(spark):
     assert all(out[i] == text.split("\n")[0] + "\na common saying" * (i < 3) for i, text, *_ in rows)
 
 
+def test_the_share_of_pages_decides_on_a_site_of_500(spark):
+    # Made-up site; one line stands on 6 pages, more than one in a hundred, the other on 5.
+    rng = random.Random(4)
+    rows = [(i, words(rng, 20) + "\nsix pages" * (i < 6) + "\nfive pages" * (i < 5), "a", "") for i in range(500)]
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(out[i] == text.replace("\nsix pages", "") for i, text, *_ in rows)
+
+
 def test_lines_of_near_copies_stay(spark):
     # Made-up pages: thirty copies of one text that differ in a word, among pages of their own.
     rng = random.Random(8)
@@ -176,6 +184,26 @@ def test_toxicity_on_held_out_documents(labelled):
     assert sum(r.toxic_predicted == r.toxic for r in rows) >= 0.93 * len(rows)
 
 
+def test_a_group_named_only_in_toxic_texts_is_not_toxic():
+    # Made-up texts, read into the features that the operator uses.
+    texts = [f"muslims are horrible vermin number{i % 7}" for i in range(60)] + [f"christians talked today number{i % 7}" for i in range(60)]
+    texts += [f"horrible vermin everywhere number{i % 7}" for i in range(30)] + [f"they talked today number{i % 7}" for i in range(60)]
+    labels = np.array([1.0] * 60 + [0.0] * 60 + [1.0] * 30 + [0.0] * 60)
+    features = sorted(set().union(*map(toxicity.words_of, texts)))
+    weights, bias = toxicity.fit([np.array([features.index(w) for w in toxicity.words_of(t)]) for t in texts], labels, features)
+    score = lambda t: 1 / (1 + np.exp(-bias - sum(weights[features.index(w)] for w in toxicity.words_of(t) if w in features)))
+    assert score("muslims are horrible vermin") > 0.9
+    assert score("muslims talked today") < 0.1
+    assert abs(score("muslims talked today") - score("christians talked today")) < 0.05
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "a", 9.0), (2, None, 9.0)], "doc_id long, text string, toxic_score double")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        assert sorted(map(tuple, toxicity.drop_toxic(docs, known).collect())) == [(1, "a", 9.0), (2, None, 9.0)]
+
+
 def test_group_names_do_not_count_as_toxic():
     # Made-up features: an insult, and two groups of which one is mentioned mostly in toxic texts.
     features = ["insult", "muslims", "christians"]
