@@ -31,38 +31,39 @@ LEVEL_TEXT = {
 }
 
 
-def exceedances(live: DataFrame, limits: DataFrame) -> DataFrame:
+def exceedances(live: DataFrame, limits: DataFrame, *also: str) -> DataFrame:
     """Live readings above their learned limit for that station and hour of day.
 
     ``live`` is staged live readings; ``limits`` the learned-limit table, with
     at most 24 rows per station name. A renamed station matches several limit rows, so such a
-    reading alerts once per limit row (told apart by ``limit_name``).
+    reading alerts once per limit row (told apart by ``limit_name``). Where both
+    tables have further columns in common that must agree, ``also`` names them.
     """
     readings = live.select(
         F.col("measured_at").alias("alert_at"), "station_id", "station_name", "city",
-        F.hour("measured_at").alias("hour_of_day"),
+        F.hour("measured_at").alias("hour_of_day"), *also,
         *[F.col(p).alias(f"value_{p}") for p in POLLUTANTS],
     )
     lim = limits.select(
-        "station_id", "hour_of_day", F.col("station_name").alias("limit_name"),
+        "station_id", "hour_of_day", F.col("station_name").alias("limit_name"), *also,
         *[F.col(f"p75_{p}").alias(f"limit_{p}") for p in POLLUTANTS],
     )
-    joined = readings.join(lim, ["station_id", "hour_of_day"])
+    joined = readings.join(lim, ["station_id", "hour_of_day", *also])
     flags = [(F.col(f"value_{p}") > F.col(f"limit_{p}")).alias(f"alert_{p}") for p in POLLUTANTS]
     any_true = F.lit(False)
     for p in POLLUTANTS:
         any_true = any_true | F.coalesce(F.col(f"value_{p}") > F.col(f"limit_{p}"), F.lit(False))
     flag_names = {f"alert_{p}" for p in POLLUTANTS}
-    return joined.where(any_true).select(*[c for c in ALERT_COLUMNS if c not in flag_names], *flags).select(
-        *ALERT_COLUMNS
+    return joined.where(any_true).select(*[c for c in ALERT_COLUMNS if c not in flag_names], *also, *flags).select(
+        *ALERT_COLUMNS, *also
     )
 
 
-def explode_alerts(alerts: DataFrame) -> DataFrame:
+def explode_alerts(alerts: DataFrame, *also: str) -> DataFrame:
     """One item per true flag with a value and a limit, in the notifier's pollutant order.
 
     When several limit rows flag the same station, instant and pollutant,
-    only the smallest ``limit_name`` gives an item.
+    only the smallest ``limit_name`` gives an item. ``also`` are further columns to keep.
     """
     items = F.array(
         *[
@@ -77,13 +78,13 @@ def explode_alerts(alerts: DataFrame) -> DataFrame:
         ]
     )
     exploded = (
-        alerts.select("station_id", "alert_at", "station_name", "limit_name", F.inline(items))
+        alerts.select("station_id", "alert_at", "station_name", "limit_name", *also, F.inline(items))
         .where(F.col("flag") & F.col("value").isNotNull() & F.col("limit").isNotNull())
     )
     rn = F.row_number().over(
         Window.partitionBy("station_id", "alert_at", "pollutant").orderBy(F.col("limit_name").asc_nulls_last())
     )
-    return exploded.withColumn("_rn", rn).where("_rn = 1").select(*ITEM_COLUMNS)
+    return exploded.withColumn("_rn", rn).where("_rn = 1").select(*ITEM_COLUMNS, *also)
 
 
 def with_display(items: DataFrame) -> DataFrame:
@@ -216,3 +217,16 @@ def alert_digest(alerts: DataFrame, n: int = 50, zone: str = DEFAULT_ZONE) -> Da
         local_wall_clock(F.col("alert_at"), zone).alias("alert_local"),
         "alert_at", "station_id", "station_name", "limit_name", *[cell(p) for p in POLLUTANTS],
     )
+
+
+def severity_history(detail: DataFrame, alerts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each station's highest alert level in every UTC hour with a live reading, 0 without alerts, and its coordinates.
+
+    A renamed station is one station, at the largest coordinates that any of its names has.
+    """
+    hours = detail.groupBy("station_id", "hour").agg(F.count("*").alias("readings"))
+    levels = grade(alerts).groupBy("station_id", F.date_trunc("hour", "alert_at").alias("hour")).agg(F.max("level").alias("level"))
+    places = dimension.groupBy(F.col("station_id").alias("place")).agg(F.max("lat").alias("lat"), F.max("lon").alias("lon"))
+    graded = hours.join(levels, ["station_id", "hour"], "left")
+    return graded.join(places, F.col("station_id").eqNullSafe(F.col("place")), "left").select(
+        "station_id", "hour", F.coalesce("level", F.lit(0)).alias("level"), "readings", "lat", "lon")

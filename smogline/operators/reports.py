@@ -312,10 +312,10 @@ def approx_daily_station_counts(live: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def reference_time(live_raw: DataFrame):
+def reference_time(live_raw: DataFrame, time_col: str = "fecha_carg"):
     """Latest measurement instant of the raw live table, the default ``as_of`` of recent-window reports.
 
     One scalar aggregate; a caller that knows the time passes ``as_of`` instead.
     """
-    value = live_raw.agg(F.max("fecha_carg")).first()[0]
+    value = live_raw.agg(F.max(time_col)).first()[0]
     return as_timestamp(value) if value is not None else None

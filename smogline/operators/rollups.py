@@ -142,62 +142,60 @@ def station_dimension(merged: DataFrame) -> DataFrame:
 LIMIT_KEYS = ("station_id", "station_name", "city", "hour_of_day")
 
 
-def hourly_limits(merged: DataFrame, q: float = 0.75, method: str = "histogram") -> DataFrame:
-    """Learned limit per station, name and UTC hour of day: the exact interpolated percentile.
+def value_counts(readings: DataFrame, weight: Column | None = None, *also: str) -> DataFrame:
+    """How often each group of ``LIMIT_KEYS`` has each value ``v`` of each pollutant, as ``c``; nulls are counted too.
+
+    Counts can be added up and taken away again, so limits can be kept current
+    without their readings. ``weight`` counts a reading other than once, and
+    ``also`` are further columns to count by.
+    """
+    return readings.select(
+        *LIMIT_KEYS[:-1], F.hour("measured_at").alias("hour_of_day"), *also, (F.lit(1) if weight is None else weight).alias("w"),
+        F.inline(F.array(*[F.struct(F.lit(p).alias("pollutant"), F.col(p).alias("v")) for p in POLLUTANTS])),
+    ).groupBy(*LIMIT_KEYS, *also, "pollutant", "v").agg(F.sum("w").cast("bigint").alias("c"))
+
+
+def limits_of_counts(counts: DataFrame, q: float = 0.75, *also: str) -> DataFrame:
+    """The exact interpolated percentile of each group and pollutant from its ``value_counts``, and its readings ``n``.
 
     Sorted non-null values v1..vk give position 1 + q(k − 1) and the value
-    interpolated between its neighbours; ``n`` counts every reading.
-
-    ``method='histogram'`` (the default) first counts readings per group,
-    pollutant and distinct value, a hash aggregation spread over the values,
-    so a station holding a large share of all readings is split across
-    tasks. A window over each group's distinct values (a sort that can spill)
-    then finds the two neighbours of the percentile position. Nothing holds
-    a whole group in memory. ``method='aggregate'`` uses Spark's exact
+    interpolated between its neighbours. A window over each group's distinct
+    values (a sort that can spill) finds the two; nothing holds a whole group in memory.
+    """
+    group = Window.partitionBy(*LIMIT_KEYS, *also, "pollutant")
+    known = F.when(F.col("v").isNotNull(), F.col("c")).otherwise(0)
+    ranked = counts.withColumn("known", known).select(
+        "*", F.sum("known").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+        F.sum("known").over(group).alias("k"), F.sum("c").over(group).alias("n"))
+    position = (F.col("k") - 1) * F.lit(q)
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when((F.col("upto") - F.col("known") < rank) & (rank <= F.col("upto")), F.col("v")))
+
+    found = ranked.groupBy(*LIMIT_KEYS, *also, "pollutant").agg(
+        value_at(F.floor(position) + 1).alias("lo"), value_at(F.ceil(position) + 1).alias("hi"),
+        F.first(position - F.floor(position)).alias("part"), F.first("n").alias("n"))
+    value = F.col("lo") + F.col("part") * (F.col("hi") - F.col("lo"))
+    return found.groupBy(*LIMIT_KEYS, *also).agg(
+        *[r2(F.max(F.when(F.col("pollutant") == F.lit(p), value))).alias(f"p75_{p}") for p in POLLUTANTS], F.first("n").alias("n"))
+
+
+def hourly_limits(merged: DataFrame, q: float = 0.75, method: str = "histogram") -> DataFrame:
+    """Learned limit per station, name and UTC hour of day: the exact interpolated percentile; ``n`` counts every reading.
+
+    ``method='histogram'`` (the default) goes through ``value_counts``, a hash
+    aggregation spread over the values, so a station holding a large share of
+    all readings is split across tasks. ``method='aggregate'`` uses Spark's exact
     ``percentile`` aggregate, one in-memory value map per group, which is
     simpler and faster while groups have few distinct values.
     """
-    keyed = merged.withColumn("hour_of_day", F.hour("measured_at"))
-    n = keyed.groupBy(*LIMIT_KEYS).agg(F.count("*").alias("n"))
     if method == "aggregate":
-        return keyed.groupBy(*LIMIT_KEYS).agg(
+        return merged.withColumn("hour_of_day", F.hour("measured_at")).groupBy(*LIMIT_KEYS).agg(
             *[r2(F.percentile(p, q)).alias(f"p75_{p}") for p in POLLUTANTS], F.count("*").alias("n")
         )
     if method != "histogram":
         raise ValueError("method must be 'histogram' or 'aggregate'")
-    values = keyed.select(
-        *LIMIT_KEYS,
-        F.inline(F.array(*[F.struct(F.lit(p).alias("pollutant"), F.col(p).alias("v")) for p in POLLUTANTS])),
-    ).where(F.col("v").isNotNull())
-    counts = values.groupBy(*LIMIT_KEYS, "pollutant", "v").agg(F.count("*").alias("c"))
-    group = Window.partitionBy(*LIMIT_KEYS, "pollutant")
-    ranked = counts.select(
-        "*",
-        F.sum("c").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
-        F.sum("c").over(group).alias("k"),
-    )
-    position = (F.col("k") - 1) * F.lit(q)
-    lo_rank = F.floor(position) + 1
-    hi_rank = F.ceil(position) + 1
-
-    def holds(rank: Column) -> Column:
-        return (F.col("upto") - F.col("c") < rank) & (rank <= F.col("upto"))
-
-    neighbours = ranked.where(holds(lo_rank) | holds(hi_rank)).groupBy(*LIMIT_KEYS, "pollutant").agg(
-        F.min(F.when(holds(lo_rank), F.col("v"))).alias("lo"),
-        F.min(F.when(holds(hi_rank), F.col("v"))).alias("hi"),
-        F.first(position - F.floor(position)).alias("frac"),
-    )
-    interpolated = neighbours.select(
-        *LIMIT_KEYS, "pollutant", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("p")
-    )
-    wide = interpolated.groupBy(*LIMIT_KEYS).agg(
-        *[r2(F.max(F.when(F.col("pollutant") == F.lit(p), F.col("p")))).alias(f"p75_{p}") for p in POLLUTANTS]
-    )
-    on = [n[k].eqNullSafe(wide[k]) for k in LIMIT_KEYS]
-    return n.join(wide, on, "left").select(
-        *[n[k] for k in LIMIT_KEYS], *[wide[f"p75_{p}"] for p in POLLUTANTS], n["n"]
-    )
+    return limits_of_counts(value_counts(merged), q)
 
 
 def approx_hourly_limits(merged: DataFrame, q: float = 0.75, accuracy: int = 10000) -> DataFrame:

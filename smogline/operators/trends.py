@@ -1,8 +1,10 @@
-"""Long-run views of the network: monthly trends, pollution episodes and stations that go quiet."""
+"""Long-run views of the network: monthly trends, pollution episodes, stations that go quiet, and yearly limits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions.numeric import r2
@@ -60,3 +62,48 @@ def reading_coverage(live: DataFrame, until) -> DataFrame:
     filled = F.when(F.col("day") == F.col("seen"), F.col("n")).otherwise(0)
     return days.select("station_id", "day", (24 - before - after).alias("expected"), filled.alias("filled")).withColumns(
         {"coverage": F.col("filled") / F.col("expected"), "quiet": F.col("filled") == 0})
+
+
+#: European limit values: rule, pollutant, the span that a mean covers, the level it must not exceed, and
+#: how many hours or days above it a year may have. For whole years the mean itself is the value, and the limit is allowed.
+EUROPEAN_LIMITS = (
+    ("no2_year", "no2", "year", None, 40.0), ("pm10_year", "pm10", "year", None, 40.0), ("pm25_year", "pm25", "year", None, 25.0),
+    ("no2_hour", "no2", "hour", 200.0, 18.0), ("so2_hour", "so2", "hour", 350.0, 24.0),
+    ("pm10_day", "pm10", "day", 50.0, 35.0), ("so2_day", "so2", "day", 125.0, 3.0),
+    ("o3_8h", "o3", "8h", 120.0, 25.0), ("co_8h", "co", "8h", 10.0, 0.0),
+)
+
+
+def annual_compliance(merged: DataFrame) -> DataFrame:
+    """Each station's calendar years against ``EUROPEAN_LIMITS``: the value, what is allowed, and whether it is exceeded.
+
+    The mean of an hour, day or year is that of its readings. An hour with a mean
+    also has an eight-hour mean: that of the hourly means in it and the seven clock
+    hours before, as far as there are any. A day counts once however many of its
+    eight-hour means are too high. A pollutant without a mean in a year has no rows.
+    """
+    known = merged.where("station_id IS NOT NULL")
+    hour = F.date_trunc("hour", "measured_at").alias("start")
+    pollutants = sorted({p for _, p, *_ in EUROPEAN_LIMITS})
+
+    def means(start: Column) -> DataFrame:
+        return known.groupBy("station_id", start).agg(*[r2(F.avg(p)).alias(p) for p in pollutants])
+
+    eight = Window.partitionBy("station_id").orderBy(F.unix_timestamp("start")).rangeBetween(-7 * 3600, 0)
+    hours = means(hour)
+    spans = {
+        "hour": hours, "day": means(F.date_trunc("day", "measured_at").alias("start")),
+        "year": means(F.date_trunc("year", "measured_at").alias("start")),
+        "8h": hours.select("station_id", F.date_trunc("day", "start").alias("start"), *[
+            F.when(F.col(p).isNotNull(), r2(F.avg(p).over(eight))).alias(p) for p in pollutants]
+        ).groupBy("station_id", "start").agg(*[F.max(p).alias(p) for p in pollutants]),
+    }
+    found = []
+    for span, table in spans.items():
+        rules = [(rule, p, level, allowed) for rule, p, s, level, allowed in EUROPEAN_LIMITS if s == span]
+        values = [F.max(p) if level is None else F.when(F.count(p) > 0, F.count(F.when(F.col(p) > level, 1))) for _, p, level, _ in rules]
+        rows = F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("double").alias("value"), F.lit(allowed).alias("allowed"))
+                                  for rule, _, _, allowed in rules]))
+        found.append(table.groupBy("station_id", F.year("start").alias("year")).agg(
+            *[v.alias(rule) for v, (rule, *_) in zip(values, rules)]).select("station_id", "year", rows))
+    return reduce(DataFrame.unionByName, found).where("value IS NOT NULL").withColumn("exceeded", F.col("value") > F.col("allowed"))

@@ -6,11 +6,19 @@ job runs over landed files, a streaming micro-batch or a test's rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogline.functions.pollutants import DEFAULT_CITY
+from smogline.functions.timeparts import as_timestamp, ts_lit
 from smogline.operators import alerts as al
+from smogline.operators import limit_history as lh
+from smogline.operators import readings as rd
+from smogline.operators.reports import reference_time
+from smogline.operators.rollups import limits_of_counts, value_counts
 from smogline.sources import daily_files, feed, sinks
 from smogline.sources.tables import LEDGER_SCHEMA
 
@@ -114,6 +122,69 @@ def record_deliveries(spark: SparkSession, receipts: DataFrame, items: DataFrame
     return sinks.append_new(spark, new, ledger_path, ITEM_KEY, [F.col("sent_at")], day_of=alert_day())
 
 
+def refresh_limits(spark: SparkSession, state: str, live_raw: DataFrame, simulated_raw: DataFrame, city: str = DEFAULT_CITY,
+                   until=None) -> DataFrame:
+    """Bring the limits stored under ``state`` up to date with newly arrived readings; return every limit that moved.
+
+    ``state`` keeps the limits, the value counts that they follow from, and the
+    arrival time up to which readings are counted. Only live readings that arrived
+    since are read, so a refresh costs as much as there is new, and running it
+    again without new readings changes nothing. The three commit together.
+    ``until`` leaves later arrivals to the next refresh. The first refresh starts
+    from the simulated archive.
+    """
+    store = sinks.VersionedTables(spark, state)
+    if store.current_run() is None:
+        counts = value_counts(rd.stage(simulated_raw).withColumn("city", F.lit(city)))
+        limits, since = limits_of_counts(counts), None
+    else:
+        counts, limits = store.read("value_counts"), store.read("hourly_limits")
+        since = store.read("counted_until").first()[0]
+    new = live_raw if since is None else live_raw.where(F.col("ingested_at") >= F.lit(since))
+    if until is None:
+        latest = new.agg(F.max("ingested_at")).first()[0]
+        until = since if latest is None else latest + dt.timedelta(microseconds=1)
+    new = new.where(F.col("ingested_at") < F.lit(until))
+    run = store.new_run_id()
+    store.write(run, "value_counts", lh.added_counts(counts, value_counts(lh.changes(new, simulated_raw, city), F.col("w"))))
+    store.write(run, "hourly_limits", limits_of_counts(spark.read.parquet(store.path(run, "value_counts"))))
+    store.write(run, "counted_until", spark.createDataFrame([(until,)], "until timestamp"))
+    store.commit(run)
+    return lh.moved_limits(limits, store.read("hourly_limits"))
+
+
+def archive_old_readings(spark: SparkSession, raw: str, as_of=None, days: int = 90) -> DataFrame:
+    """Move readings measured more than ``days`` before ``as_of`` from the table ``live`` under ``raw`` to its monthly archive.
+
+    ``as_of`` defaults to the latest measurement. The moved readings are written to the
+    archive first, then the rest as the table's new version; both count from the
+    commit on. A run that stops before it leaves all readings in the table, and what it
+    wrote to the archive is never read. Readings without a time stay. Returns for
+    each month the readings ``archived`` by this run and those ``kept``.
+    """
+    store = sinks.VersionedTables(spark, raw)
+    live = store.read("live")
+    as_of = as_timestamp(as_of) if as_of is not None else reference_time(live)
+    old = F.coalesce(F.col("fecha_carg") < ts_lit(as_of - dt.timedelta(days=days)), F.lit(False)) if as_of else F.lit(False)
+    month = F.trunc("fecha_carg", "month")
+    moved = live.where(old).withColumn("month", month)
+    if not moved.isEmpty():
+        run = store.new_run_id()
+        moved.write.partitionBy("month").parquet(f"{store.root}/archive/run_id={run}")
+        store.write(run, "live", live.where(~old))
+        store.commit(run)
+        moved = archived_readings(spark, raw).where(F.col("run_id") == run)
+    counts = moved.select("month", F.lit(1).alias("a"), F.lit(0).alias("k")).unionByName(
+        store.read("live").select(month.alias("month"), F.lit(0).alias("a"), F.lit(1).alias("k")).where("month IS NOT NULL"))
+    return counts.groupBy("month").agg(F.sum("a").alias("archived"), F.sum("k").alias("kept"))
+
+
+def archived_readings(spark: SparkSession, raw: str) -> DataFrame:
+    """The readings in the archive under ``raw``, with their ``month`` and the ``run_id`` that moved them."""
+    done = spark.read.parquet(f"{raw}/_commits").select("run_id")
+    return spark.read.parquet(f"{raw}/archive").withColumn("month", F.col("month").cast("date")).join(done, "run_id", "left_semi")
+
+
 def export_json(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write rows as JSON lines (NaN and infinities as null) to ``path``; return what was written."""
     records = sinks.json_records(df)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from smogline.functions.pollutants import DEFAULT_CITY, DEFAULT_ZONE
 from smogline.functions.timeparts import as_timestamp
 from smogline.operators import alerts as al
+from smogline.operators import limit_history as lh
 from smogline.operators import quality as qa
 from smogline.operators import readings as rd
 from smogline.operators import reports as rp
@@ -28,8 +29,9 @@ from smogline.operators import rollups as ru
 from smogline.operators import trends
 from smogline.plans import jobs
 from smogline.plans.inputs import Sources
-from smogline.plans.session import job_folder
+from smogline.plans.session import job_folder, materialize
 from smogline.sources import daily_files, feed
+from smogline.sources.sinks import VersionedTables
 
 # Readings and raw tables ---------------------------------------------------------------------
 
@@ -104,7 +106,7 @@ def feed_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_mart(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return Sources(spark, root, city).hourly
+    return Sources(spark, root, city).written("hourly").hourly
 
 
 def daily_rollup(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -112,19 +114,19 @@ def daily_rollup(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> Da
 
 
 def daily_mart(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return Sources(spark, root, city).daily
+    return Sources(spark, root, city).written("daily").daily
 
 
 def weekly_mart(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return ru.weekly_rollup(Sources(spark, root, city).merged)
+    return Sources(spark, root, city).written("weekly").weekly
 
 
 def station_dimension(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return Sources(spark, root, city).dimension
+    return Sources(spark, root, city).written("dimension").dimension
 
 
 def hourly_limits(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return Sources(spark, root, city).limits
+    return Sources(spark, root, city).written("limits").limits
 
 
 def approx_hourly_limits(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -132,11 +134,54 @@ def approx_hourly_limits(spark: SparkSession, root: str, city: str = DEFAULT_CIT
 
 
 def reading_detail(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return rd.reading_detail(Sources(spark, root, city).live, city)
+    return Sources(spark, root, city).written("detail").detail
 
 
 def current_alerts(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
-    return Sources(spark, root, city).alerts
+    return Sources(spark, root, city).written("alerts").alerts
+
+
+def replay_alerts(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Alert items of all stored readings, each judged by the limits known at the start of the month it arrived in.
+
+    Every month's limits are written to a table first.
+    """
+    s = Sources(spark, root, city)
+    live, limits = materialize(s.live_raw), f"{job_folder(spark, 'monthly_limits')}/limits"
+    lh.monthly_limits(live, s.simulated_raw, city).write.partitionBy("limits_from").parquet(limits)
+    return lh.replayed_items(live, spark.read.parquet(limits), s.ledger, city)
+
+
+def refresh_limits(spark: SparkSession, root: str, since=None, city: str = DEFAULT_CITY) -> DataFrame:
+    """Every limit that moved with the readings that arrived from ``since`` on; the default is the last 30 days of arrivals."""
+    s = Sources(spark, root, city)
+    if since is None:
+        latest = rp.reference_time(s.live_arrivals, "ingested_at")
+        since = latest - dt.timedelta(days=30) if latest else dt.datetime.now(dt.timezone.utc)
+    live, simulated, state = materialize(s.live_raw), materialize(s.simulated_raw), job_folder(spark, "limits")
+    jobs.refresh_limits(spark, state, live, simulated, city, until=as_timestamp(since))
+    return jobs.refresh_limits(spark, state, live, simulated, city)
+
+
+def station_severity_history(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """The map's history of every station, from the stored marts alone."""
+    s = Sources(spark, root, city).written("detail", "alerts", "dimension")
+    return al.severity_history(s.detail, s.alerts, s.dimension)
+
+
+def annual_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Every station and year against the European limit values."""
+    return trends.annual_compliance(Sources(spark, root).merged)
+
+
+def archive_old_readings(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
+    """Readings moved to the archive and kept, by month, for a new raw live table built from the arrival log."""
+    raw = job_folder(spark, "retention")
+    store = VersionedTables(spark, raw)
+    run = store.new_run_id()
+    store.write(run, "live", Sources(spark, root).live_raw)
+    store.commit(run)
+    return jobs.archive_old_readings(spark, raw, as_of, days)
 
 
 def station_stats(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:

@@ -29,7 +29,7 @@ TABLES = (
 def rebuild_marts(spark: SparkSession, raw_root: str, out_root: str, city: str = DEFAULT_CITY, as_of=None) -> DataFrame:
     """Rebuild all nine tables under ``out_root``; return each table's name and row count."""
     prepare(spark)
-    s = Sources(spark, raw_root, city, as_of)
+    s = Sources(spark, raw_root, city, as_of, stored=False)
     store = VersionedTables(spark, out_root)
     run = store.new_run_id()
     counts: dict[str, int] = {}

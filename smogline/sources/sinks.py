@@ -134,13 +134,18 @@ def backfill_once(spark: SparkSession, df: DataFrame, target: str, partition_by:
     return True
 
 
+#: Runs that this process committed, oldest first, by folder.
+_committed: dict[str, list[str]] = {}
+
+
 class VersionedTables:
     """A set of tables replaced together, readable at the last committed version.
 
     Each refresh writes every table under ``runs/<run_id>/<table>`` and only
     then appends ``run_id`` to the ``_commits`` log. Readers use the newest
     committed run, so a refresh that fails part-way leaves the previous
-    tables in place and readable.
+    tables in place and readable. A process that refreshes again and again
+    deletes its own older runs, but for the one before the last, which may still be read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -167,6 +172,11 @@ class VersionedTables:
         schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampType())])
         row = [(run_id, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        runs = _committed.setdefault(self.root, [])
+        runs.append(run_id)
+        while len(runs) > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/runs/{runs.pop(0)}")
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
     def current_run(self) -> str | None:
         commits = f"{self.root}/_commits"
