@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -120,3 +121,46 @@ def test_hourly_windows_emit_closed_hours(spark, data_dir, scratch):
     got = spark.read.parquet(f"{scratch}/w")
     assert got.count() > 0
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_stream_daily_equals_batch_across_restarts(spark, data_dir, scratch):
+    s = Sources(spark, f"{data_dir}/sf0.001")
+    simulated, history = materialize(s.simulated_raw), materialize(s.history)
+    landing = f"{scratch}/in"
+    _run_in_landings(
+        lambda: st.start_daily_mart(spark, f"{landing}/*", simulated, history, f"{scratch}/live", f"{scratch}/daily", f"{scratch}/ck"),
+        _land(s.live_arrivals, landing, "id", 3),
+    )
+    got = st.current_days(spark, f"{scratch}/daily")
+    assert spark_rows(got, got.columns) == spark_rows(s.daily, got.columns)
+
+
+def test_feed_alerts_survive_a_stop_between_their_outputs(spark, data_dir, scratch, monkeypatch):
+    s = Sources(spark, f"{data_dir}/sf0.01")
+    limits = materialize(s.limits)
+
+    def run(folder, max_files=None):
+        st.start_feed_alerts(spark, f"{scratch}/landed", limits, s.ledger, f"{folder}/live", f"{folder}/bad", f"{folder}/out",
+                             f"{folder}/ck", max_files=max_files).awaitTermination()
+
+    first, rest = s.feed.where("response_id <= 40"), s.feed.where("response_id > 40")
+    st.land_responses(first, f"{scratch}/landed")
+    plain = st.al.pending_items
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test, after the readings were stored")
+
+    monkeypatch.setattr(st.al, "pending_items", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(f"{scratch}/a")
+    monkeypatch.setattr(st.al, "pending_items", plain)
+    run(f"{scratch}/a")
+    st.land_responses(rest, f"{scratch}/landed")
+    run(f"{scratch}/a")
+    run(f"{scratch}/a")
+    valid, _ = feed.validate_records(s.feed)
+    live = st.rd.stage(feed.ingest_records(valid)).withColumn("city", F.lit("Valencia"))
+    want = al.pending_items(al.explode_alerts(al.exceedances(live, limits)), s.ledger)
+    columns = ["station_id", "alert_at", "pollutant", "value", "limit"]
+    got = spark.read.parquet(f"{scratch}/a/out")
+    assert spark_rows(got, columns) == spark_rows(want, columns)

@@ -33,3 +33,22 @@ def test_a_silent_station_keeps_getting_rows(spark):
            for r in trends.reading_coverage(live, datetime(2024, 1, 4, 5, 15)).collect()}
     assert got == {(1, 1): (4, 2, 0.5, False), (1, 2): (24, 0, 0.0, True), (1, 3): (24, 1, 1 / 24, False), (1, 4): (6, 0, 0.0, True),
                    (2, 4): (1, 1, 1.0, False)}
+
+
+def test_eight_hour_means_use_the_hours_that_exist(spark):
+    # 00:00 to 03:00 at 200, then nothing until 10:00: its eight hours hold only itself and 03:00.
+    rows = [(f"2024-12-31 0{h}:00:00", 200.0) for h in range(4)] + [("2024-12-31 10:00:00", 30.0), ("2024-12-31 23:00:00", 130.0),
+                                                                    ("2025-01-01 00:00:00", 112.0)]
+    merged = spark.createDataFrame(rows, "t string, o3 double").selectExpr(
+        "1L AS station_id", "CAST(t AS timestamp) AS measured_at", "o3", *[f"CAST(NULL AS double) AS {p}" for p in ("so2", "no2", "co", "pm10", "pm25")])
+    got = {(r.year, r.rule): (r.value, r.allowed, r.exceeded) for r in trends.annual_compliance(merged).collect()}
+    # On 1 January the mean of 130 and 112 is 121, above 120, though that day's only hour isn't.
+    assert got == {(2024, "o3_8h"): (1.0, 25.0, False), (2025, "o3_8h"): (1.0, 25.0, False)}
+
+
+def test_limits_are_exceeded_only_above_what_is_allowed(spark):
+    rows = [(f"2024-05-{d:02d} 12:00:00", 126.0 if d <= 4 else 125.0, 11.0 if d == 9 else 10.0) for d in range(1, 11)]
+    merged = spark.createDataFrame(rows, "t string, so2 double, co double").selectExpr(
+        "1L AS station_id", "CAST(t AS timestamp) AS measured_at", "so2", "co", *[f"CAST(NULL AS double) AS {p}" for p in ("o3", "no2", "pm10", "pm25")])
+    got = {r.rule: (r.value, r.exceeded) for r in trends.annual_compliance(merged).collect()}
+    assert got == {"so2_day": (4.0, True), "so2_hour": (0.0, False), "co_8h": (1.0, True)}
