@@ -52,9 +52,10 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
-        size, planes = len(ids), []
-        for bit in reversed(range(max(int(ids.max(initial=0)).bit_length(), 1))):
-            one = (ids >> bit & 1).astype(bool)
+        size, most, planes = len(ids), int(ids.max(initial=0)), []
+        ids = ids.astype(np.min_scalar_type(most))
+        for bit in reversed(range(max(most.bit_length(), 1))):
+            one = ids & ids.dtype.type(1 << bit) != 0
             packed = np.zeros(size // 64 + 1, "<u8")
             packed.view(np.uint8)[:-(-size // 8)] = np.packbits(one, bitorder="little")
             planes.append(packed)
@@ -132,7 +133,9 @@ class TokenBytes(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if piece.isprintable() and max(piece, default="") < "\u0100" and "<|" not in piece:
+        if piece.isascii() and piece.isalpha() and piece.islower():
+            ids = [t.id for t in self.model.tokenize(piece)]
+        elif piece.isprintable() and max(piece, default="") < "\u0100" and "<|" not in piece:
             # Such signs need no normalising but for their case, so the model can merge each word at once.
             words = PRE_TOKEN.findall(piece.lower())
             if words != [piece]:
