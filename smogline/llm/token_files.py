@@ -28,8 +28,8 @@ TOKENIZER = "word_bpe_49k.json"
 END = 2
 #: Tokens after which a file ends with its document. A longer document has a file of its own.
 FILE_TOKENS = 2_000_000
-#: Pieces of text whose tokens a worker remembers at most; past that they are encoded anew.
-REMEMBERED = 600_000
+#: Pieces of text whose tokens a worker remembers at most, about 200 MB of them; past that they are encoded anew.
+REMEMBERED = 1_200_000
 #: How the tokenizer splits a text before merging: contractions, words, single digits, other signs.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: The signs that stand for bytes in its vocabulary: bytes that are no visible Latin-1 signs are numbered on from 256.
