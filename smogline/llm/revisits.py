@@ -69,7 +69,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Revisits are ``resolved``; or they keep an empty body as ``no_response``
     (none is earlier), ``changed`` (``etag``, or else ``last-modified``, differs
     from the response's) or ``incomplete`` (no address or time). A validator
-    that only one side has says nothing. Repeated records are resolved each.
+    that only one side has says nothing, and a weak one (``W/``) equals its strong form. Repeated records are resolved each.
     """
     columns = ["record_id", "url", "captured_at", "status", "headers", "body"]
     rows = stored(records.select(*columns).withColumns({
@@ -81,7 +81,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = rows.join(found.where("source is not null").select(F.col("source").alias("row")).distinct(), "row", "left_semi").select(
         F.col("row").alias("source"), F.col("record_id").alias("source_id"), F.col("headers").alias("old"), F.col("body").alias("content"))
     revisits = rows.where("status = 304").drop("body").join(found, "row", "left").join(full, "source", "left")
-    tag, date = (F.col("headers")[h] != F.col("old")[h] for h in ("etag", "last-modified"))
+    tag, date = (F.regexp_replace(F.col("headers")[h], "^W/", "") != F.regexp_replace(F.col("old")[h], "^W/", "")
+                 for h in ("etag", "last-modified"))
     outcome = (F.when(F.col("url").isNull() | F.col("captured_at").isNull(), "incomplete").when(F.col("old").isNull(), "no_response")
                .when(F.coalesce(tag, date, F.lit(False)), "changed").otherwise("resolved"))
     fresh = F.map_filter("headers", lambda k, _: ~k.isin(*FIXED_HEADERS))

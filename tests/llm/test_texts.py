@@ -237,12 +237,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
             (2, "https://a.org:443/x#top", 10, 200, {"ETag": "2", "Age": "1"}, "new"),
             (3, "a.org/x", 20, 304, {"etag": "2", "age": "5", "Content-Length": "0"}, None),
             (4, "a.org/x", 5_000_000, 304, {"etag": "3"}, None), (5, "a.org/x", -5, 304, None, None), (6, None, 1, 304, {}, None),
-            (7, "a.org/x", 5_000_001, 304, {}, None)]
+            (7, "a.org/x", 5_000_001, 304, {}, None), (8, "a.org/x", 30, 304, {"etag": "W/2"}, None)]
     records = spark.createDataFrame(rows, "record_id long, url string, t long, status int, headers map<string,string>, body string")
     out = {r.record_id: r for r in revisits.resolve_revisits(records.withColumn("captured_at", F.timestamp_seconds("t"))).collect()}
     assert (out[3].outcome, out[3].source_id, out[3].body, out[3].headers) == ("resolved", 2, "new", {"etag": "2", "age": "5"})
     assert [out[i].outcome for i in (1, 4, 5, 6, 7)] == ["response", "changed", "no_response", "incomplete", "resolved"]
-    assert out[7].source_id == 2
+    assert out[7].source_id == out[8].source_id == 2
 
 
 def test_empty_tables_give_empty_results(spark):
