@@ -1,6 +1,7 @@
 """Near duplicates by DartMinHash.
 
-A text is a weighted set: its runs of five words, each with a weight. Darts
+A text is a weighted set: its runs of five words, each weighted with how often
+the text has it. Darts
 are thrown at the set by hash, so that every text sees the same darts in the
 same regions. Each dart lands in a region of one element, at a height below
 its weight or above, has a rank, and belongs to one of the signature's
@@ -11,9 +12,9 @@ a long text costs little more than a look at each element.
 
 Signatures are joined by bands. Members of a band's bucket are compared with
 the bucket's most central member and, where that leaves different groups, with
-one drawn by chance. Where different groups are left even then, every two
-members of different groups are compared. Every comparison is of the whole
-sets, but for pairs that a bound on their common elements rules out.
+one drawn by chance. Members of buckets that hold different groups even then
+are joined by their rarest elements, since similar sets must share one of those.
+Every comparison is of the whole sets.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 #: Words that are sketched at a time, and words whose codes a worker remembers at most. Several workers share an executor's memory.
 SKETCHED_WORDS, REMEMBERED_WORDS = 50_000, 150_000
-#: Bits of a set's parities, in words of 64, from which the bound on common elements is worked out.
-PARITY_WORDS = 32
 
 
 def dart_minhash(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -90,15 +89,22 @@ def lower_codes() -> WordCodes:
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, text_hash, text`` to ``doc_id, text_hash, words_hash, shingles, bands``."""
+    """``doc_id, text_hash, text`` to ``doc_id, text_hash, words_hash, shingles, bands``.
+
+    A run of words that a text has several times is in ``shingles`` under a new
+    code each time, so that plain set operations give weighted similarity.
+    """
     codes = lower_codes()
     for batch in batches:
         for first, found, ends in chunks(batch["text"].to_pylist(), codes, SKETCHED_WORDS):
             n = len(ends)
             shingles, text, _ = windows(found, ends, WINDOW)
-            distinct = np.unique((text.astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32)))
+            distinct, times = np.unique((text.astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32)), return_counts=True)
             text, shingles = (distinct >> np.uint64(32)).astype(np.int64), distinct & np.uint64(0xFFFFFFFF)
-            signatures = dart_minhash(shingles, np.ones(len(shingles)), text, n, BANDS * ROWS)
+            signatures = dart_minhash(shingles, times.astype(float), text, n, BANDS * ROWS)
+            again = spread(np.zeros(len(times), np.int64), times).astype(np.uint64)
+            text, shingles = np.repeat(text, times), np.repeat(shingles, times)
+            shingles = np.where(again > 0, mixed(shingles | again << np.uint64(32)) & np.uint64(0xFFFFFFFF), shingles)
             bounds = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]).astype(np.int32)
             starts = np.concatenate([[0], ends[:-1]])
             hashes = [xxhash.xxh3_128_digest(found[a:b].tobytes()) for a, b in zip(starts, ends)]
@@ -118,45 +124,40 @@ def similar(pairs: DataFrame, shingles: DataFrame, at_least: float) -> DataFrame
         common >= at_least * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
 
 
-def parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``row, shingles`` to ``row, size, odd``: for each bit, whether an odd number of the elements falls on it.
-
-    Elements that two sets share cancel out, so the sets differ in as many
-    elements as they differ in bits, or more.
-    """
-    bits = 64 * PARITY_WORDS
-    for whole in batches:
-        for first in range(0, whole.num_rows, 1000):
-            batch = whole.slice(first, 1000)
-            sizes = np.array([len(x) for x in batch["shingles"]], np.int64)
-            place = batch["shingles"].flatten().to_numpy().view(np.uint32).astype(np.int64) % bits
-            odd = np.bincount(np.repeat(np.arange(len(sizes)) * bits, sizes) + place, minlength=len(sizes) * bits) & 1
-            yield pa.RecordBatch.from_arrays([
-                batch["row"], pa.array(sizes.astype(np.int32)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARITY_WORDS),
-                                         pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64))),
-            ], ["row", "size", "odd"])
-
-
 def uncompared(members: DataFrame, shingles: DataFrame, at_least: float) -> DataFrame:
-    """The distinct pairs ``a, b`` of different groups that share a bucket and may be similar, from ``bucket, row, root``.
+    """Distinct pairs ``a, b`` of different groups, every similar one among them, from ``bucket, row, root``.
 
-    Members of a bucket's largest group aren't paired with each other.
+    Taken are the rows whose bucket holds several groups. Their elements are put
+    in order: first those that only one group has, then from rare to common. The
+    first element that two sets share has all other shared ones behind it, so in
+    both enough elements must be left from there on; in the smaller set more than
+    in the larger. Most sets have no such element and drop out.
     """
-    largest = members.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+    at_least -= 1e-9
+    several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rows = members.join(several, "bucket", "left_semi").select("row", "root").distinct()
+    sets = stored(rows.join(shingles, "row").select("row", "root", "shingles"), "mixed")
+    elements = sets.select("row", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("element"))
+    shared = elements.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    order = elements.join(shared.where("low < high"), "element").groupBy("row", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "element")))["element"].alias("shared"))
+    # ``left`` counts the elements from this one on.
+    placed = order.where(F.size("shared") >= at_least * F.col("size")).select(
+        "row", "root", "size", F.size("shared").alias("left"), F.posexplode("shared").alias("place", "element")).withColumn(
+        "left", F.col("left") - F.col("place")).where(F.col("left") >= at_least * F.col("size")).drop("place")
+    placed = stored(placed, "rare-elements")
+    # Members of an element's largest group aren't paired with each other.
+    largest = placed.groupBy("element", "root").agg(F.count("*").alias("n")).groupBy("element").agg(
         F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    mixed_up = stored(members.join(largest, "bucket").select("bucket", "row", "root", (F.col("root") != F.col("largest")).alias("other")), "mixed")
-    odd = stored(shingles.join(mixed_up.select("row").distinct(), "row", "left_semi").select("row", "shingles")
-                 .mapInArrow(parities, "row bigint, size int, odd array<bigint>"), "parities")
-    sides = mixed_up.join(odd, "row")
-    a, b = sides.where("other").alias("a"), sides.alias("b")
-    differ = sum(F.bit_count(F.col("a.odd")[i].bitwiseXOR(F.col("b.odd")[i])) for i in range(PARITY_WORDS))
-    both = F.col("a.size") + F.col("b.size")
-    common = F.least("a.size", "b.size", (both - differ) / 2)
-    once = ~F.col("b.other") | (F.col("a.row") < F.col("b.row"))
-    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root")) & once
-                   & (common >= at_least * (both - common)))
-    return stored(pairs.select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b")).distinct(), "pairs")
+    placed = stored(placed.join(largest, "element").withColumn("other", F.col("root") != F.col("largest")), "rare-elements")
+    part = at_least / (1 + at_least)
+    smaller = placed.where(F.col("left") >= 2 * part * F.col("size")).alias("a")
+    fits = ((F.col("a.element") == F.col("b.element")) & (F.col("a.root") != F.col("b.root"))
+            & (F.struct("a.size", "a.row") < F.struct("b.size", "b.row"))
+            & (F.least("a.left", "b.left") >= part * (F.col("a.size") + F.col("b.size"))))
+    pairs = smaller.where("other").join(placed.alias("b"), fits).select("a.row", "b.row").toDF("a", "b").unionByName(
+        smaller.where("not other").join(placed.where("other").alias("b"), fits).select("a.row", "b.row").toDF("a", "b"))
+    return stored(pairs.distinct(), "pairs")
 
 
 def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[DataFrame, DataFrame]:
@@ -164,9 +165,9 @@ def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[Da
 
     First every member of a bucket is compared with the most central one, which
     settles most groups. Then those not in its group are compared with a member
-    drawn by chance, another one in each bucket. Last, in buckets that still hold
-    different groups, all members of different groups are compared. So every two
-    texts that share a bucket are compared, or known to be in one group.
+    drawn by chance, another one in each bucket. Last, members of buckets that
+    still hold different groups are compared if they share a rare element. So every
+    two similar texts that share a bucket are compared, or known to be in one group.
     """
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = stored(members.join(sizes, "bucket"), "members")
@@ -200,7 +201,7 @@ def near_copies(docs: DataFrame, at_least: float = SIMILARITY, text: str = "text
     """Groups of near duplicates: ``doc_id, class_id, class_size, links, kept`` and ``text_hash``, a row for each row.
 
     Texts are near duplicates if the Jaccard similarity of their runs of five
-    words (in lower case) is ``at_least`` that. Groups are closed over such
+    words (in lower case), each counted as often as it occurs, is ``at_least`` that. Groups are closed over such
     links. ``class_id`` is the smallest ``doc_id`` of the group, whose row
     stays; ``links`` is the number of different texts that were compared with
     this one and found similar. Texts without words, null ones too, are copies
@@ -208,10 +209,10 @@ def near_copies(docs: DataFrame, at_least: float = SIMILARITY, text: str = "text
     their group has one. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                         F.col(text).alias("text"))
     sketches = stored(texts.mapInArrow(
-        sketch, "doc_id bigint, text_hash bigint, words_hash binary, shingles array<int>, bands array<bigint>",
+        sketch, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text_hash bigint, words_hash binary, shingles array<int>, bands array<bigint>",
     ).withColumn("row", F.monotonically_increasing_id()), "sketches")
     same = stored(sketches.groupBy("words_hash").agg(F.min("row").alias("node")), "texts")
     members = sketches.where(F.size("shingles") > 0).select("row", "bands").join(same, F.col("row") == F.col("node"), "left_semi")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -122,12 +123,13 @@ def test_near_copies_equal_brute_force(spark):
             w = t.split()
             w[rng.randrange(len(w))] = "new"
             texts.append(" ".join(w))
-    texts += [texts[0], None, "", "one two", "One two"]
-    sets = [frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if (w := (t or "").lower().split()) else frozenset() for t in texts]
+    # A line said thirty times isn't a near copy of the same line said once or ten times.
+    texts += [texts[0], None, "", "one two", "One two", *(" ".join([texts[5][:50]] * n) for n in (1, 10, 30, 31))]
+    sets = [Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if (w := (t or "").lower().split()) else Counter() for t in texts]
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a == sets[j] or len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+            if a == sets[j] or (a & sets[j]).total() >= 0.8 * (a | sets[j]).total():
                 root = [root[j] if r == root[i] else r for r in root]
     want = {i: min(j for j in range(len(root)) if root[j] == root[i]) for i in range(len(root))}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -147,6 +149,21 @@ def test_near_copies_that_meet_only_among_many_others(spark):
     assert {r.node: r.root for r in found.collect()} == {7: 3}
 
 
+def test_a_bucket_of_thousands_with_one_common_passage(spark):
+    # Made-up sets that share 85 of 100 elements, too few for a pair; the last fifty are near copies of the first fifty.
+    sets = [(i, [*range(85), *range(1000 + 15 * i, 1015 + 15 * i)]) for i in range(3000)]
+    sets += [(3000 + i, [*sets[i][1][:99], 100 + i]) for i in range(50)]
+    shingles = spark.createDataFrame(sets, "row long, shingles array<int>")
+    members = shingles.selectExpr("7L AS bucket", "row", "row AS root")
+    pairs = near_dedup.uncompared(members, shingles, 0.8)
+    assert {(r.a, r.b) for r in pairs.collect()} == {(i, 3000 + i) for i in range(50)}
+
+
+def test_near_copies_keep_ids_of_text(spark):
+    docs = spark.createDataFrame([("a-1", "one two three"), ("b-2", "One two three"), (None, None)], "doc_id string, text string")
+    assert {(r.doc_id, r.class_id) for r in near_dedup.near_copies(docs).collect()} == {("a-1", "a-1"), ("b-2", "a-1"), (None, None)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(30, 31)], "a long, b long")
     assert {r.node: r.root for r in components(links).collect()} == {i: 1 for i in range(2, 21)} | {31: 30}
