@@ -170,14 +170,15 @@ def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[Da
     two similar texts that share a bucket are compared, or known to be in one group.
     """
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = stored(members.join(sizes, "bucket"), "members")
-    central = stored(members.groupBy("row").agg(F.sum("n").alias("weight")), "weights")
-    shingles = stored(shingles.select("row", "shingles").join(central, "row", "left_semi"), "shingles")
-    first = members.join(central, "row").groupBy("bucket").agg(F.max(F.struct("weight", "row"))["row"].alias("pivot"))
+    # One row for each text, so that a text's group is looked up once and not in each of its buckets.
+    rows = stored(members.join(sizes, "bucket").groupBy("row").agg(
+        F.sum("n").alias("weight"), F.collect_list("bucket").alias("buckets")), "members")
+    shingles = stored(shingles.select("row", "shingles").join(rows, "row", "left_semi"), "shingles")
+    members = rows.select("row", "weight", F.explode("buckets").alias("bucket"))
+    first = members.groupBy("bucket").agg(F.max(F.struct("weight", "row"))["row"].alias("pivot"))
     links = stored(similar(compared(members, first), shingles, at_least), "similar")
     found = components(links)
-    members = stored(members.join(found, members["row"] == found["node"], "left")
-                     .select("bucket", "row", F.coalesce("root", "row").alias("root")), "members")
+    members = grouped(rows, found)
     drawn = members.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("bucket", "row"), "row", "root")).alias("drawn"), F.min("root").alias("low"),
         F.max("root").alias("high")).where("low < high").select("bucket", "drawn.row", "drawn.root").toDF("bucket", "pivot", "other")
@@ -185,12 +186,17 @@ def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[Da
     links = links.unionByName(more).distinct()
     if not more.isEmpty():
         found = components(links)
-        members = members.drop("root").join(found, members["row"] == found["node"], "left").select(
-            "bucket", "row", F.coalesce("root", "row").alias("root"))
+        members = grouped(rows, found)
     rest = stored(similar(uncompared(members, shingles, at_least), shingles, at_least), "similar")
     return (found if rest.isEmpty() else components(links.unionByName(rest))), links.unionByName(rest).distinct()
 
 
+def grouped(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``row, root, bucket`` for each bucket of each row."""
+    rows = stored(rows.join(found, rows["row"] == found["node"], "left").select("row", F.coalesce("root", "row").alias("root"), "buckets"), "grouped")
+    return rows.select("row", "root", F.explode("buckets").alias("bucket"))
+
+
 def compared(members: DataFrame, pivots: DataFrame, where: str = "true") -> DataFrame:
     """The distinct pairs ``a, b`` of each bucket's members with its pivot."""
     pairs = members.join(stored(pivots, "pivots"), "bucket").where("row <> pivot").where(where)
