@@ -6,7 +6,9 @@ their capital letter, so a second template keeps them as words, for copies in
 other case. Runs of five
 template words of the benchmark are joined with those of the documents. In a
 passage that matches, every value of the question must stand for one value of
-the document throughout; otherwise the passage only has a similar form.
+the document throughout; otherwise the passage only has a similar form. Runs of
+nothing but placeholders, as in tables of numbers, say nothing about a question
+and are left out, unless it has no others; then their values must be the same.
 """
 
 from __future__ import annotations
@@ -35,19 +37,19 @@ SIGNS, ENDS = string.punctuation + "“”„«»‘’…–—¿¡€£", ("."
 WORD, PLACE, CAPITAL, LAST = 0, 1, 2, 4
 #: Bits of the filter that documents are checked against before the join: 512 KB, whatever the benchmark's size.
 FILTER_BITS = 22
-SCHEMA = "{}, window bigint, place int, slots array<bigint>"
+SCHEMA = "{}, width int, bare boolean, window bigint, place int, slots array<bigint>"
 
 
 def word_code(word: str) -> int:
-    """61 bits for the word or its placeholder, and in the last three what kind of word it is."""
+    """61 bits for the word, and in the last three what kind of word it is. A place with a capital is a unit."""
     core = word.strip(SIGNS)
     plain, kind = core.lower(), WORD
     if core is not word and word.rstrip("\"')”’»").endswith(ENDS):
         kind = LAST
     if core[:1].isdigit() or plain in NUMBERS:
-        plain, kind = "<number>", kind | PLACE
+        kind |= PLACE
     elif plain in UNITS:
-        plain, kind = "<unit>", kind | PLACE
+        kind |= PLACE | CAPITAL
     elif core[:1].isupper() and core[1:].islower():
         kind |= CAPITAL
     return xxhash.xxh3_64_intdigest(plain) & ~7 | kind
@@ -59,59 +61,63 @@ def template_codes() -> WordCodes:
     return WordCodes(word_code)
 
 
-NAME = np.uint64(xxhash.xxh3_64_intdigest("<name>") & ~7)
+NAME, NUMBER, UNIT, SIGN = (np.uint64(xxhash.xxh3_64_intdigest(word) & ~7) for word in ("<name>", "<number>", "<unit>", ""))
 
 
-def template(found: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The template's words, and which of them are placeholders. A capitalised word is a name unless it begins a sentence."""
-    kind = found & np.uint64(7)
+def templates(found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The template's words and which of them are placeholders; then the same with names as words.
+
+    A capitalised word is a name unless it begins a sentence.
+    """
+    kind = found & np.uint64(PLACE | CAPITAL)
     begins = np.ones(len(found), bool)
-    begins[1:] = (kind[:-1] & np.uint64(LAST)) > 0
+    begins[1:] = (found[:-1] & np.uint64(LAST)) > 0
     begins[ends[ends < len(found)]] = True
-    named = ((kind & np.uint64(CAPITAL)) > 0) & ~begins
-    return np.where(named, NAME, found & ~np.uint64(7)), named | ((kind & np.uint64(PLACE)) > 0)
+    named, slots = (kind == CAPITAL) & ~begins, (kind & np.uint64(PLACE)) > 0
+    words = np.where(slots, np.where(kind == PLACE, NUMBER, UNIT), found & ~np.uint64(7))
+    yield np.where(named, NAME, words), named | slots
+    yield words, slots
 
 
-def templates(found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The template, and the one that keeps names as words."""
-    yield template(found, ends)
-    yield found & ~np.uint64(7), (found & np.uint64(PLACE)) > 0
-
+def held_by(places: np.ndarray, width: int, which: np.ndarray) -> np.ndarray:
+    """How many of the words marked in ``which`` are in the window at each place."""
+    before = np.concatenate([[0], np.cumsum(which)])
+    return before[np.minimum(places + width, len(which))] - before[places]
 
-def values_in(text: str, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """For each window, at these places of ``text``, a hash of the value in each slot, and 0 for other words."""
-    words = text.split()
-    size = min(WINDOW, len(words))
-    held = np.zeros((len(places), WINDOW), np.int64)
-    for row, i in zip(held, places):
-        row[:size] = [xxhash.xxh3_64_intdigest(w.strip(SIGNS).lower()) >> 1 | 1 if s else 0
-                      for w, s in zip(words[i:i + size], slots[i:i + size])]
-    return held
 
+def template_windows(key: str, kind: str, widths: list[int], wanted: np.ndarray | None = None):
+    """A function for ``mapInArrow`` from ``key, text`` to its template windows of these widths.
 
-def template_windows(key: str, kind: str, wanted: np.ndarray | None = None):
-    """A function for ``mapInArrow`` from ``key, text`` to its template windows, or those that pass the filter ``wanted``."""
+    With the filter ``wanted``, only those that pass it. Without, texts are
+    questions: one of fewer than ``WINDOW`` words gives one window, of all its words.
+    ``bare`` windows hold only placeholders and signs, and are coded by their values.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for first, found, ends in chunks(texts, template_codes()):
-                starts, before = np.concatenate([[0], ends]), None
-                for words, slots in templates(found, ends):
-                    code, text, place = windows(words, ends, WINDOW)
-                    # Windows without names are the same in both templates.
-                    new = np.ones(len(code), bool) if before is None else code != before
-                    before = code
-                    if wanted is not None:
-                        bit = (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                        new &= (wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0
-                    code, text, place = code[new], text[new], place[new]
-                    place = place - starts[text]
-                    held = [values_in(texts[first + t], place[text == t], slots[starts[t]:starts[t + 1]]) for t in np.unique(text)]
-                    yield pa.RecordBatch.from_arrays([
-                        batch[key].take(pa.array(text + first)), pa.array(code.view(np.int64)), pa.array(place.astype(np.int32)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(code) + 1, dtype=np.int32) * WINDOW),
-                                                 pa.array(np.concatenate([np.zeros(0, np.int64), *(h.ravel() for h in held)]))),
-                    ], [key, "window", "place", "slots"])
+            for first, found, ends in chunks(batch["text"].to_pylist(), template_codes()):
+                starts, values = np.concatenate([[0], ends]), found & ~np.uint64(7)
+                lengths = np.diff(starts)
+                for width in widths:
+                    exact, text, at = windows(values, ends, width)
+                    fits = lengths == width if wanted is None and width < WINDOW else lengths >= width
+                    possible, before = fits[text] & (held_by(at, width, values == SIGN) < width), None
+                    for words, slots in templates(found, ends):
+                        bare = held_by(at, width, slots | (values == SIGN)) == width
+                        code = np.where(bare, exact, windows(words, ends, width)[0])
+                        # Windows without names are the same in both templates.
+                        new = possible if before is None else possible & (code != before)
+                        before = code
+                        if wanted is not None:
+                            bit = (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                            new = new & ((wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0)
+                        span = at[new][:, None] + np.arange(width)
+                        held = np.where(slots[span], values[span] >> np.uint64(1) | np.uint64(1), np.uint64(0)).view(np.int64)
+                        n = len(held)
+                        yield pa.RecordBatch.from_arrays([
+                            batch[key].take(pa.array(text[new] + first)), pa.array(np.full(n, width, np.int32)), pa.array(bare[new]),
+                            pa.array(code[new].view(np.int64)), pa.array((at[new] - starts[text[new]]).astype(np.int32)),
+                            pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(held.ravel())),
+                        ], [key, "width", "bare", "window", "place", "slots"])
 
     return run, SCHEMA.format(f"{key} {kind}")
 
@@ -132,28 +138,34 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
     One row per document and question of which the document holds ``coverage``
     or more of the template. ``same_values`` tells a verbatim question from one
     with other numbers or names, by the longest passage. White space, case and signs around words make
-    no difference. Null and empty texts hold nothing; questions of fewer than
-    five words match only documents that have no other words. Repeated rows
-    count once.
+    no difference. Null and empty texts hold nothing. A question of fewer than five
+    words is found wherever a document has those words in a row, so leave very
+    short ones out of ``benchmark``. In a run of more than five values, those in its midst aren't
+    compared. Repeated rows count once.
     """
     ship_package(docs.sparkSession)
-    read = benchmark.select(F.col(item_id).cast("bigint").alias("item_id"), F.col(item_text).alias("text"))
-    questions = stored(read.mapInArrow(*template_windows("item_id", "bigint")), "questions")
-    sizes = questions.groupBy("item_id").agg(F.count_distinct("place").alias("size"))
-    source = docs.select(F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
+    item, doc = (table.schema[name].dataType.simpleString() for table, name in ((benchmark, item_id), (docs, doc_id)))
+    read = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
+    questions = stored(read.mapInArrow(*template_windows("item_id", item, list(range(1, WINDOW + 1)))), "questions")
+    sizes = questions.groupBy("item_id").agg(F.count_distinct(F.when(~F.col("bare"), F.col("place"))).alias("telling"),
+                                             F.count_distinct("place").alias("every"))
+    questions = stored(questions.join(sizes, "item_id").where("not bare or telling = 0").select(
+        "item_id", "width", "window", "place", "slots", F.expr("if(telling > 0, telling, every)").alias("size")), "questions")
+    widths = sorted(r["width"] for r in questions.select("width").distinct().collect())
+    source = docs.select(F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
                          F.col(text).alias("text"))
     wanted = window_filter(questions)
-    found = source.mapInArrow(*template_windows("doc", "struct<doc_id: bigint, text_hash: bigint>", wanted))
-    found = found.select("doc", "window", F.col("place").alias("at"), F.col("slots").alias("held"))
+    found = source.mapInArrow(*template_windows("doc", f"struct<doc_id: {doc}, text_hash: bigint>", widths, wanted))
+    found = found.select("doc", "width", "window", F.col("place").alias("at"), F.col("slots").alias("held"))
     values = F.filter(F.arrays_zip("slots", "held"), lambda x: x["slots"] != 0)
     # A passage is a run of windows that keep their distance; its values must agree with one another.
-    passages = (found.join(questions, "window").groupBy("doc", "item_id", (F.col("at") - F.col("place")).alias("shift"))
+    passages = (found.join(questions, ["width", "window"]).groupBy("doc", "item_id", "size", (F.col("at") - F.col("place")).alias("shift"))
                 .agg(F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
     fits = F.size("values") == F.size(F.array_distinct("values.slots"))
-    items = passages.where(fits).groupBy("doc", "item_id").agg(
+    items = passages.where(fits).groupBy("doc", "item_id", "size").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"),
         F.max_by(F.forall("values", lambda x: x["slots"] == x["held"]), F.size("places")).alias("same_values"))
-    return items.join(sizes, "item_id").where(F.col("n") >= coverage * F.col("size")).select(
+    return items.where(F.col("n") >= coverage * F.col("size")).select(
         "doc.doc_id", "doc.text_hash", "item_id", (F.col("n") / F.col("size")).alias("coverage"), "same_values")
 
 

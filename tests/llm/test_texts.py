@@ -189,6 +189,31 @@ def test_questions_in_other_case(spark):
     assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, False)}
 
 
+def test_short_questions_and_tables_of_numbers(spark):
+    # Made-up texts: a table of numbers, and questions of few words or of numbers only.
+    table = " ".join(str(i) for i in range(20_000))
+    question = "Add the numbers 3 1 4 1 5 9 2 6 5 3 5 8 and then tell me how many of them are odd please"
+    docs = spark.createDataFrame([("a", table), ("b", f"now {question} ok"), ("c", question.replace("5", "7")), ("d", "So who won the cup? We"),
+                                  ("e", "- who won"), ("f", "the cup - . who")], "doc_id string, text string")
+    items = spark.createDataFrame([(1, question), (2, "Who won the cup?"), (3, "500 501 502 503 504 505"), (4, "- ."), (5, "7 8 9 10 11 13")],
+                                  "item_id long, text string")
+    found = decontamination.find_questions(docs, items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {("a", 3), ("b", 1), ("c", 1), ("d", 2)}
+    assert {r.same_values for r in found.where("doc_id = 'c'").collect()} == {False}
+
+
+def test_templates_found_equal_brute_force(spark):
+    # Made-up questions of plain words, of which documents hold parts of every length.
+    rng = random.Random(6)
+    items = [words(rng, 30) for _ in range(5)]
+    docs = [f"{words(rng, 10)} {' '.join(items[i % 5].split()[:i])} {words(rng, 10)}" for i in range(31)]
+    runs = lambda t: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if len(runs(text) & runs(item)) >= 0.8 * len(runs(item))}
+    found = decontamination.find_questions(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                           spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 5
+
+
 def test_quality_on_held_out_documents(labelled):
     docs, labels = labelled
     rows = quality.score_quality(docs, labels).where("held_out").join(labels, "doc_id").collect()
