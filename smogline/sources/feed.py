@@ -43,7 +43,12 @@ def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
     ``fetched_at`` is the file's modification time. Each file is read whole,
     so a truncated body stays one (unparseable) response.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    return landed_responses(spark.read.option("wholetext", True).text(path))
+
+
+def landed_responses(texts: DataFrame) -> DataFrame:
+    """``read_landed_responses`` of files that were read whole, at once or as a stream."""
+    files = texts.select(
         F.col("value").alias("body"),
         F.col("_metadata.file_name").alias("_name"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
@@ -99,13 +104,26 @@ def _is_number(kind: Column) -> Column:
     return (kind == F.lit("BIGINT")) | kind.startswith("DECIMAL") | (kind == F.lit("DOUBLE"))
 
 
-def record_problems(record: Column, v: Column | None = None) -> Column:
+#: Fields whose type the contract fixes by name.
+TYPED_FIELDS = tuple(dict.fromkeys((*REQUIRED[:-2], *TEXT_FIELDS, *MEASURES)))
+
+
+def with_problems(records: DataFrame) -> DataFrame:
+    """Feed records with their ``problems``; each is parsed once, and each field's type is found once for all checks."""
+    kinds = {f"_kind_{name}": _kind(F.col("_v"), name) for name in TYPED_FIELDS}
+    typed = records.withColumn("_v", F.try_parse_json("record")).withColumns(kinds)
+    problems = record_problems(F.col("record"), F.col("_v"), {name: F.col(f"_kind_{name}") for name in TYPED_FIELDS})
+    return typed.withColumn("problems", problems).drop("_v", *kinds)
+
+
+def record_problems(record: Column, v: Column | None = None, kinds: dict[str, Column] | None = None) -> Column:
     """Array of reasons why one record breaks the input contract; empty when it is valid.
 
-    ``v`` is the record parsed as a VARIANT; pass a column holding it so the
-    record is parsed once instead of once per check.
+    ``v`` is the record parsed as a VARIANT and ``kinds`` the type name of each of ``TYPED_FIELDS``;
+    pass columns holding them so that they are computed once instead of once per check.
     """
     v = F.try_parse_json(record) if v is None else v
+    kinds = {name: _kind(v, name) for name in TYPED_FIELDS} if kinds is None else kinds
     is_object = _is_object(v, "$")
     checks: list[tuple[Column, str]] = []
     keys = F.json_object_keys(record)
@@ -115,9 +133,9 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
         if name in ("geo_shape", "geo_point_2d"):
             missing = F.get_json_object(record, f"$.{name}").isNull()
         else:
-            missing = ~_present(_kind(v, name))
+            missing = ~_present(kinds[name])
         checks.append((missing, f"missing {name}"))
-    oid_kind = _kind(v, "objectid")
+    oid_kind = kinds["objectid"]
     oid_text = F.try_variant_get(v, "$.objectid", "string")
     oid_ok = (
         (oid_kind == F.lit("BIGINT"))
@@ -126,13 +144,13 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
     ) & oid_text.try_cast("bigint").isNotNull()
     checks.append((_present(oid_kind) & ~oid_ok, "objectid not an integer"))
     for name in TEXT_FIELDS:
-        kind = _kind(v, name)
+        kind = kinds[name]
         checks.append((_present(kind) & (kind != F.lit("STRING")), f"{name} not text"))
         if name in MAX_LENGTH:
             text = F.try_variant_get(v, f"$.{name}", "string")
             too_long = (kind == F.lit("STRING")) & (F.char_length(text) > F.lit(MAX_LENGTH[name]))
             checks.append((too_long, f"{name} longer than {MAX_LENGTH[name]}"))
-    fecha_kind = _kind(v, "fecha_carg")
+    fecha_kind = kinds["fecha_carg"]
     fecha = parse_iso_instant(F.try_variant_get(v, "$.fecha_carg", "string"))
     checks.append((_present(fecha_kind) & ((fecha_kind != F.lit("STRING")) | fecha.isNull()),
                    "fecha_carg not an ISO-8601 instant"))
@@ -140,7 +158,7 @@ def record_problems(record: Column, v: Column | None = None) -> Column:
         present = F.get_json_object(record, f"$.{name}").isNotNull()
         checks.append((present & ~_is_object(v, f"$.{name}"), f"{name} not an object"))
     for name in MEASURES:
-        kind = _kind(v, name)
+        kind = kinds[name]
         text = F.try_variant_get(v, f"$.{name}", "string")
         numeric_text = (kind == F.lit("STRING")) & text.rlike(NUMBER)
         checks.append((_present(kind) & ~(_is_number(kind) | numeric_text), f"{name} not a number"))
@@ -177,12 +195,7 @@ def checked_records(responses: DataFrame) -> DataFrame:
     session's checkpoint folder) fixes the result so every later filter and
     join reads it.
     """
-    records = (
-        feed_records(responses)
-        .withColumn("_v", F.try_parse_json("record"))
-        .withColumn("problems", record_problems(F.col("record"), F.col("_v")))
-        .drop("_v")
-    )
+    records = with_problems(feed_records(responses))
     records.persist()
     checked = records.checkpoint(eager=True)
     records.unpersist()
@@ -225,8 +238,7 @@ def ingest_records(valid: DataFrame) -> DataFrame:
 
 def batch_summary(responses: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per response: records, invalid records, outcome and readings it inserted."""
-    parsed = feed_records(responses).withColumn("_v", F.try_parse_json("record"))
-    parsed = parsed.withColumn("_bad", (F.size(record_problems(F.col("record"), F.col("_v"))) > 0).cast("int"))
+    parsed = with_problems(feed_records(responses)).withColumn("_bad", (F.size("problems") > 0).cast("int"))
     per = parsed.groupBy("response_id").agg(F.count("*").alias("_n"), F.sum("_bad").alias("_invalid"))
     ins = inserted.groupBy("response_id").agg(F.count("*").alias("inserted"))
     base = responses.select("response_id", "fetched_at", body_has_results(F.col("body")).alias("_ok"))

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from rows import live_df, simulated_df
 from smogline.operators import alerts as al
 from smogline.plans import jobs
 from smogline.plans.inputs import Sources
 from smogline.plans.session import materialize
-from smogline.sources import feed
+from smogline.sources import archive, feed
 from smogline.streaming import jobs as st
 
+HISTORY = ("objectid bigint, nombre string, fecha_medicion timestamp, no2 double, pm10 double, pm25 double, "
+           "file_name string, line_no int")
+
 
 def _land(df, folder, order_col, parts):
     """Write ``df`` into ``folder`` as ``parts`` files in ``order_col`` order, one landing per call."""
@@ -164,3 +171,10 @@ def test_feed_alerts_survive_a_stop_between_their_outputs(spark, data_dir, scrat
     columns = ["station_id", "alert_at", "pollutant", "value", "limit"]
     got = spark.read.parquet(f"{scratch}/a/out")
     assert spark_rows(got, columns) == spark_rows(want, columns)
+
+
+def test_each_response_lands_as_one_named_file_in_a_shared_folder(spark, scratch):
+    bodies = {7: '{"results": []}', 8: "broken\n{", 1007: ""}  # made up for the test
+    st.land_responses(spark.createDataFrame([(*x,) for x in bodies.items()], "response_id bigint, body string"), f"{scratch}/landed")
+    landed = {str(f.relative_to(f"{scratch}/landed")): f.read_text() for f in Path(scratch, "landed").rglob("*") if f.is_file()}
+    assert landed == {"0/7.json": bodies[7], "0/8.json": bodies[8], "1/1007.json": ""}
