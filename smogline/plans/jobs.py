@@ -135,7 +135,7 @@ def refresh_limits(spark: SparkSession, state: str, live_raw: DataFrame, simulat
     """
     store = sinks.VersionedTables(spark, state)
     if store.current_run() is None:
-        counts = value_counts(rd.stage(simulated_raw).withColumn("city", F.lit(city)))
+        counts = value_counts(lh.counted(simulated_raw, city))
         limits, since = limits_of_counts(counts), None
     else:
         counts, limits = store.read("value_counts"), store.read("hourly_limits")

@@ -147,8 +147,8 @@ def replay_alerts(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> D
     Every month's limits are written to a table first.
     """
     s = Sources(spark, root, city)
-    live, limits = materialize(s.live_raw), f"{job_folder(spark, 'monthly_limits')}/limits"
-    lh.monthly_limits(live, s.simulated_raw, city).write.partitionBy("limits_from").parquet(limits)
+    live, limits = materialize(s.live_raw.select("ingested_at", *lh.LEARNED_FROM)), f"{job_folder(spark, 'monthly_limits')}/limits"
+    lh.monthly_limits(live, s.simulated_raw, city).repartition("limits_from").write.partitionBy("limits_from").parquet(limits)
     return lh.replayed_items(live, spark.read.parquet(limits), s.ledger, city)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from compare import spark_rows
 from rows import live_df, live_row, simulated_df, ts
-from smogline.operators import rollups
+from smogline.operators import limit_history, rollups
 from smogline.plans import inputs, jobs, rebuild
 from smogline.plans import queries as q
 from smogline.plans.inputs import Sources
@@ -103,3 +103,12 @@ def test_retention_keeps_every_reading_once_through_a_stop_at_any_step(spark, sc
     assert everywhere() == ([1, 5], [2, 3, 4])
     assert sum(r.archived for r in jobs.archive_old_readings(spark, scratch, as_of=ts("2025-05-02T00:00:00")).collect()) == 0
     assert everywhere() == ([1, 5], [2, 3, 4])
+
+
+def test_limits_of_each_month_need_no_row_per_month_and_value(spark):
+    simulated = archive.load_simulated_archive(simulated_df(spark, [
+        (1, 7, "2025-01-01T10:00:00Z", "A", {"no2": 10.0}), (2, 7, "2025-01-02T10:00:00Z", "A", {"no2": 30.0})]))
+    late = [live_row(1, 7, "2025-01-02T10:00:00", "A", no2=50.0), live_row(2, 7, "2025-03-01T10:00:00", "A")]
+    limits = limit_history.monthly_limits(live_df(spark, late), simulated)
+    assert {(r.limits_from.month, r.p75_no2, r.n) for r in limits.collect()} == {(1, 25.0, 2), (2, 40.0, 2), (3, 40.0, 2)}
+    assert "Generate" not in limits._jdf.queryExecution().executedPlan().toString()
