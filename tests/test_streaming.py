@@ -178,3 +178,17 @@ def test_each_response_lands_as_one_named_file_in_a_shared_folder(spark, scratch
     st.land_responses(spark.createDataFrame([(*x,) for x in bodies.items()], "response_id bigint, body string"), f"{scratch}/landed")
     landed = {str(f.relative_to(f"{scratch}/landed")): f.read_text() for f in Path(scratch, "landed").rglob("*") if f.is_file()}
     assert landed == {"0/7.json": bodies[7], "0/8.json": bodies[8], "1/1007.json": ""}
+
+
+def _files_by_day(folder, column):
+    days = [f.parent.name for f in Path(folder).rglob("*.parquet")]
+    assert days and all(day.startswith(f"{column}=") for day in days)
+    return Counter(days)
+
+
+def test_tables_kept_by_day_start_with_one_file_a_day(spark, scratch):
+    rows = [(i, i % 5, f"2025-01-0{1 + i % 3}T{i % 24:02}:00:00Z", "A", {"no2": 1.0}) for i in range(60)]
+    simulated = archive.load_simulated_archive(simulated_df(spark, rows)).repartition(6)
+    live_df(spark, []).write.parquet(f"{scratch}/in")
+    st.start_hourly_mart(spark, f"{scratch}/in", simulated, f"{scratch}/raw", f"{scratch}/hourly", f"{scratch}/ck").awaitTermination()
+    assert set(_files_by_day(f"{scratch}/hourly", "day").values()) == {1}
