@@ -469,7 +469,11 @@ def mart_frames(s: Sources) -> dict[str, DataFrame]:
 
 def quality_report(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Every declared data test over raw tables and marts, one row per rule."""
-    s = Sources(spark, root, city).pin("live_raw", "simulated_raw", "history", "merged", "hourly", "daily")
+    s = Sources(spark, root, city)
+    # Only what the rules read is sorted and stored; the texts of a reading are most of its size.
+    s.live_raw, s.simulated_raw = (df.select("objectid", "fecha_carg", "nombre") for df in (s.live_raw, s.simulated_raw))
+    s.merged = s.merged.drop("reported_quality", "address", "zone_type", "emission_type")
+    s.pin("live_raw", "simulated_raw", "history", "merged", "hourly", "daily")
     keyed = "objectid IS NOT NULL AND fecha_carg IS NOT NULL"
     rules = []
     for table, df in (("raw_live", s.live_raw), ("raw_simulated", s.simulated_raw)):

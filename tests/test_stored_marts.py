@@ -112,3 +112,11 @@ def test_limits_of_each_month_need_no_row_per_month_and_value(spark):
     limits = limit_history.monthly_limits(live_df(spark, late), simulated)
     assert {(r.limits_from.month, r.p75_no2, r.n) for r in limits.collect()} == {(1, 25.0, 2), (2, 40.0, 2), (3, 40.0, 2)}
     assert "Generate" not in limits._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["quality_report"])
+def test_checks_count_stored_layers_without_their_long_texts(spark, data_dir, name):
+    plan = getattr(q, name)(spark, f"{data_dir}/sf0.001")
+    read = [f for f in plan.inputFiles() if "/steps/" in f]
+    assert read and not any("live_readings" in f for f in plan.inputFiles())
+    assert not any("geo_shape" in spark.read.parquet(f).columns and "ingested_at" in spark.read.parquet(f).columns for f in read)
