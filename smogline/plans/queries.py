@@ -432,9 +432,13 @@ def source_freshness(spark: SparkSession, root: str, as_of=None, warn_hours: flo
 
 
 def reconcile_layers(spark: SparkSession, root: str, city: str = DEFAULT_CITY, as_of=None) -> DataFrame:
-    s = Sources(spark, root, city, as_of)
     from smogline.operators.readings import stage
 
+    s = Sources(spark, root, city, as_of)
+    # No layer shows these texts, which are most of a raw reading's size.
+    s.live_raw, s.simulated_raw = (df.drop("parametros", "mediciones", "fiwareid", "geo_shape") for df in (s.live_raw, s.simulated_raw))
+    s.pin("live_raw", "simulated_raw", "history", "merged")
+
     layers = {
         "raw_live": s.live_raw,
         "raw_simulated": s.simulated_raw,

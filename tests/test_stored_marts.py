@@ -114,7 +114,7 @@ def test_limits_of_each_month_need_no_row_per_month_and_value(spark):
     assert "Generate" not in limits._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["quality_report"])
+@pytest.mark.parametrize("name", ["reconcile_layers", "quality_report"])
 def test_checks_count_stored_layers_without_their_long_texts(spark, data_dir, name):
     plan = getattr(q, name)(spark, f"{data_dir}/sf0.001")
     read = [f for f in plan.inputFiles() if "/steps/" in f]
