@@ -192,3 +192,6 @@ def test_tables_kept_by_day_start_with_one_file_a_day(spark, scratch):
     live_df(spark, []).write.parquet(f"{scratch}/in")
     st.start_hourly_mart(spark, f"{scratch}/in", simulated, f"{scratch}/raw", f"{scratch}/hourly", f"{scratch}/ck").awaitTermination()
     assert set(_files_by_day(f"{scratch}/hourly", "day").values()) == {1}
+    empty = spark.createDataFrame([], HISTORY)
+    st.start_daily_mart(spark, f"{scratch}/in", simulated, empty, f"{scratch}/raw2", f"{scratch}/daily", f"{scratch}/ck2").awaitTermination()
+    assert set(_files_by_day(f"{scratch}/daily_archive", "part_day").values()) == {1}
