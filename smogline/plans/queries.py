@@ -158,7 +158,8 @@ def refresh_limits(spark: SparkSession, root: str, since=None, city: str = DEFAU
     if since is None:
         latest = rp.reference_time(s.live_arrivals, "ingested_at")
         since = latest - dt.timedelta(days=30) if latest else dt.datetime.now(dt.timezone.utc)
-    live, simulated, state = materialize(s.live_raw), materialize(s.simulated_raw), job_folder(spark, "limits")
+    live, simulated = materialize(s.live_raw.select("ingested_at", *lh.LEARNED_FROM)), materialize(s.simulated_raw.select(*lh.LEARNED_FROM))
+    state = job_folder(spark, "limits")
     jobs.refresh_limits(spark, state, live, simulated, city, until=as_timestamp(since))
     return jobs.refresh_limits(spark, state, live, simulated, city)
 

@@ -120,3 +120,9 @@ def test_checks_count_stored_layers_without_their_long_texts(spark, data_dir, na
     read = [f for f in plan.inputFiles() if "/steps/" in f]
     assert read and not any("live_readings" in f for f in plan.inputFiles())
     assert not any("geo_shape" in spark.read.parquet(f).columns and "ingested_at" in spark.read.parquet(f).columns for f in read)
+
+
+def test_limits_are_refreshed_from_the_columns_they_are_learned_from(spark, scratch):
+    live = live_df(spark, [live_row(1, 7, "2025-01-02T10:00:00", "A", no2=50.0)]).select("ingested_at", *limit_history.LEARNED_FROM)
+    moved = jobs.refresh_limits(spark, scratch, live, live.drop("ingested_at").where("false"))
+    assert [(r.pollutant, r.old_limit, r.new_limit) for r in moved.collect()] == [("no2", None, 50.0)]
