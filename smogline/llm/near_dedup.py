@@ -116,6 +116,19 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "text_hash", "words_hash", "shingles", "bands"])
 
 
+def among(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """What ``table`` has on ``rows``, both with a ``row`` number, without a shuffle of ``table``.
+
+    Every task gets the wanted numbers as bits, 4 KB for 32,768 successive rows.
+    """
+    part, bit = F.bitmap_bucket_number("row"), F.bitmap_bit_position("row")
+    wanted = stored(rows.select(part.alias("part"), bit.alias("bit")).repartition("part").groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("wanted")), "wanted")
+    byte = F.conv(F.hex(F.substring("wanted", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return table.join(F.broadcast(wanted), part == wanted["part"]).where(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(*table.columns)
+
+
 def similar(pairs: DataFrame, shingles: DataFrame, at_least: float) -> DataFrame:
     """Those pairs ``a, b`` whose sets have this Jaccard similarity or more."""
     a, b = (shingles.select(F.col("row").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
@@ -173,7 +186,7 @@ def groups(members: DataFrame, shingles: DataFrame, at_least: float) -> tuple[Da
     # One row for each text, so that a text's group is looked up once and not in each of its buckets.
     rows = stored(members.join(sizes, "bucket").groupBy("row").agg(
         F.sum("n").alias("weight"), F.collect_list("bucket").alias("buckets")), "members")
-    shingles = stored(shingles.select("row", "shingles").join(rows, "row", "left_semi"), "shingles")
+    shingles = stored(among(shingles.select("row", "shingles"), rows), "shingles")
     members = rows.select("row", "weight", F.explode("buckets").alias("bucket"))
     first = members.groupBy("bucket").agg(F.max(F.struct("weight", "row"))["row"].alias("pivot"))
     links = stored(similar(compared(members, first), shingles, at_least), "similar")
@@ -221,7 +234,7 @@ def near_copies(docs: DataFrame, at_least: float = SIMILARITY, text: str = "text
         sketch, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text_hash bigint, words_hash binary, shingles array<int>, bands array<bigint>",
     ).withColumn("row", F.monotonically_increasing_id()), "sketches")
     same = stored(sketches.groupBy("words_hash").agg(F.min("row").alias("node")), "texts")
-    members = sketches.where(F.size("shingles") > 0).select("row", "bands").join(same, F.col("row") == F.col("node"), "left_semi")
+    members = among(sketches.where(F.size("shingles") > 0).select("row", "bands"), same.select(F.col("node").alias("row")))
     found, links = groups(members.select("row", F.explode("bands").alias("bucket")), sketches, at_least)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     same = stored(same.join(found, "node", "left").join(degree, "node", "left").select(

@@ -159,6 +159,33 @@ def test_a_bucket_of_thousands_with_one_common_passage(spark):
     assert {(r.a, r.b) for r in pairs.collect()} == {(i, 3000 + i) for i in range(50)}
 
 
+def test_rows_are_picked_by_number(spark):
+    numbers = [0, 1, 7, 8, 9, 32767, 32768, 32769, 2**33, 2**33 + 5, 2**40 + 32768]
+    table = spark.createDataFrame([(n + i, f"{n + i}") for n in numbers for i in (0, 100)], "row long, name string")
+    picked = near_dedup.among(table, spark.createDataFrame([(n,) for n in numbers + [8, 50]], "row long"))
+    assert sorted(picked.collect()) == [(n, f"{n}") for n in numbers]
+
+
+def test_texts_without_a_partner_are_left_out_where_they_lie(spark, monkeypatch):
+    # Made-up texts, two of them near copies. No table counts as small, as in a large corpus.
+    rng, plans, store = random.Random(6), {}, near_dedup.stored
+    texts = [words(rng, 60) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[9] + " more"])), "doc_id long, text string")
+
+    def seen(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(near_dedup, "stored", seen)
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {r.doc_id for r in near_dedup.near_copies(docs).collect() if r.class_id != r.doc_id} == {40}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert "Exchange hashpartitioning(row" not in plans["shingles"] + plans["buckets"]
+
+
 def test_near_copies_keep_ids_of_text(spark):
     docs = spark.createDataFrame([("a-1", "one two three"), ("b-2", "One two three"), (None, None)], "doc_id string, text string")
     assert {(r.doc_id, r.class_id) for r in near_dedup.near_copies(docs).collect()} == {("a-1", "a-1"), ("b-2", "a-1"), (None, None)}
